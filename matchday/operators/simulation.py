@@ -180,9 +180,11 @@ def round_robin(groups: DataFrame, keys: list[str], legs: int = 2) -> DataFrame:
     """
     teams = groups.select(*keys, "team_id").filter(F.col("team_id").isNotNull()).distinct()
     home = teams.withColumnRenamed("team_id", "home_id")
-    away = teams.withColumnRenamed("team_id", "away_id")
+    away = teams.select(*[F.col(k).alias(f"_o_{k}") for k in keys], F.col("team_id").alias("away_id"))
     cond = F.col("home_id") < F.col("away_id") if legs == 1 else F.col("home_id") != F.col("away_id")
-    return home.join(away, [*keys]).filter(cond).select(*keys, "home_id", "away_id")
+    for k in keys:
+        cond = cond & home[k].eqNullSafe(away[f"_o_{k}"])
+    return home.join(away, cond).select(*keys, "home_id", "away_id")
 
 
 def advance_teams(ranked: DataFrame, advancement: DataFrame, keys: list[str]) -> DataFrame:

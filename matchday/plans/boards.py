@@ -270,3 +270,19 @@ def results_board(spark: SparkSession, root: str, as_of: int = AS_OF, k: int = 1
             "version", "p_home", "p_draw", "p_away",
         )
     )
+
+
+# Reference SQL (DuckDB dialect) used by the tests.
+LATEST_TEAM_RATINGS_SQL = """
+SELECT id, offence, defence, _TYPE, _DATE_UNIX FROM rating_snapshots
+QUALIFY _DATE_UNIX = max(_DATE_UNIX) OVER (PARTITION BY _TYPE)
+"""
+
+LAGGED_TEAM_RATINGS_SQL = """
+WITH eligible AS (
+  SELECT * FROM rating_snapshots
+  WHERE _DATE_UNIX <= (SELECT max(_DATE_UNIX) FROM rating_snapshots) - 604800
+)
+SELECT id, offence, defence, _TYPE, _DATE_UNIX FROM eligible
+QUALIFY _DATE_UNIX = max(_DATE_UNIX) OVER (PARTITION BY _TYPE)
+"""

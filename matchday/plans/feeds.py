@@ -113,8 +113,10 @@ def rank_across_groups(spark: SparkSession, root: str) -> DataFrame:
         groups.select("_SEASON_ID", F.col("team_id").alias("homeID"), "group"), ["_SEASON_ID", "homeID"]
     )
     keys = ["_SEASON_ID", "group"]
-    table = standings.standings(done, keys)
-    full = groups.join(table, [*keys, "team_id"], "left").fillna(
+    table = standings.standings(done, keys).drop("group")
+    # A team has one group per season, so its season and id find its row;
+    # joining on the group too would lose the unnamed league groups.
+    full = groups.join(table, ["_SEASON_ID", "team_id"], "left").fillna(
         0, ["played", "wins", "draws", "losses", "scored", "conceded", "goal_difference", "points"]
     )
     ranked = standings.rank_standings(full, keys)
@@ -229,3 +231,74 @@ def load_team_crosswalk(spark: SparkSession, root: str) -> DataFrame:
 def load_league_crosswalk(spark: SparkSession, root: str) -> DataFrame:
     good, _ = landing.league_crosswalk_checked(common.feeds(spark, root).league_crosswalk)
     return good
+
+
+# Reference SQL (DuckDB dialect) over the landed tables registered as views,
+# used by the tests to check the jobs above.
+CURRENT_MATCHES_SQL = "SELECT * FROM match_feed QUALIFY row_number() OVER (PARTITION BY id ORDER BY _LANDED DESC) = 1"
+
+LEAGUE_STANDINGS_SQL = f"""
+WITH cur AS ({CURRENT_MATCHES_SQL}),
+done AS (SELECT * FROM cur WHERE status = 'complete'),
+sides AS (
+  SELECT _SEASON_ID, homeID AS team_id, homeGoalCount AS s, awayGoalCount AS c FROM done
+  UNION ALL
+  SELECT _SEASON_ID, awayID AS team_id, awayGoalCount AS s, homeGoalCount AS c FROM done
+)
+SELECT _SEASON_ID, team_id, count(*) AS played,
+       sum(CASE WHEN s > c THEN 1 ELSE 0 END) AS wins,
+       sum(CASE WHEN s = c THEN 1 ELSE 0 END) AS draws,
+       sum(CASE WHEN s < c THEN 1 ELSE 0 END) AS losses,
+       sum(s) AS scored, sum(c) AS conceded, sum(s) - sum(c) AS goal_difference,
+       3 * sum(CASE WHEN s > c THEN 1 ELSE 0 END) + sum(CASE WHEN s = c THEN 1 ELSE 0 END) AS points
+FROM sides GROUP BY _SEASON_ID, team_id
+"""
+
+FINAL_SCORES_SQL = """
+WITH newest AS (SELECT * FROM result_feed QUALIFY _DATE = max(_DATE) OVER (PARTITION BY id)),
+entries AS (
+  SELECT id, u.r.homeResult AS h, u.r.awayResult AS a
+  FROM newest, unnest(results) AS u(r)
+  WHERE u.r.stageId = 5 AND u.r.resultType = 1 AND u.r.homeResult IS NOT NULL AND u.r.awayResult IS NOT NULL
+)
+SELECT id, h AS home_score, a AS away_score FROM entries
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY h DESC, a DESC) = 1
+"""
+
+SEASONS_WITH_LATE_DATA_SQL = f"""
+WITH cur AS ({CURRENT_MATCHES_SQL})
+SELECT DISTINCT _COUNTRY, _NAME, _YEAR, _SEASON_ID FROM cur
+WHERE date_unix > {AS_OF} - 259200
+  AND ((status = 'incomplete' AND date_unix < {AS_OF}) OR (status = 'complete' AND total_xg = 0))
+"""
+
+MOST_RECENT_RESULTS_SQL = f"""
+WITH cur AS ({CURRENT_MATCHES_SQL})
+SELECT row_number() OVER (ORDER BY date_unix DESC, id) AS position,
+       id, date_unix, homeID, awayID, homeGoalCount, awayGoalCount, _NAME
+FROM cur
+WHERE status = 'complete' AND date_unix > {AS_OF} - 432000 AND date_unix <= {AS_OF}
+ORDER BY date_unix DESC, id LIMIT 100
+"""
+
+RECENT_SEASONS_SQL = """
+SELECT name, country, u.s.id AS season_id, u.s.year AS year
+FROM competition_list, unnest(season) AS u(s)
+WHERE regexp_matches(u.s.year, '[0-9]{4}$') AND CAST(right(u.s.year, 4) AS INTEGER) >= 2026 - 5
+"""
+
+PIVOT_ODDS_SQL = """
+WITH flat AS (
+  SELECT id, p.oddsType AS odds_type, l.condition AS condition, c.str AS outcome, c.currentOdds AS price
+  FROM odds_captures, unnest(foPools) AS u(p), unnest(p.lines) AS v(l), unnest(l.combinations) AS w(c)
+  WHERE status = 'PREEVENT' AND l.status = 'AVAILABLE'
+)
+SELECT id,
+  max(CASE WHEN odds_type = 'HAD' AND outcome = 'H' THEN price END) AS HAD_H,
+  max(CASE WHEN odds_type = 'HAD' AND outcome = 'D' THEN price END) AS HAD_D,
+  max(CASE WHEN odds_type = 'HAD' AND outcome = 'A' THEN price END) AS HAD_A,
+  max(CASE WHEN odds_type = 'HDC' AND outcome = 'H' THEN price END) AS HDC_H,
+  max(CASE WHEN odds_type = 'HDC' AND outcome = 'A' THEN price END) AS HDC_A,
+  max(CASE WHEN odds_type = 'HDC' THEN condition END) AS handicap
+FROM flat GROUP BY id
+"""

@@ -306,3 +306,17 @@ def group_forecast(spark: SparkSession, root: str, trials: int = TRIALS, seed: i
         (F.count(F.lit(1)) / F.lit(float(trials))).alias("p")
     ).withColumn("kind", F.lit("overall"))
     return in_group.unionByName(across).select("competition", "group", "team_id", "kind", "position", "p")
+
+
+# Reference SQL (DuckDB dialect) for two legs, used by the tests.
+ROUND_ROBIN_SQL = """
+WITH g AS (
+  SELECT DISTINCT _SEASON_ID, r.round AS round, gr.name AS "group", t.id AS team_id
+  FROM standing_tables, unnest(specific_tables) AS a(r), unnest(r.groups) AS b(gr), unnest(gr."table") AS c(t)
+  WHERE t.id IS NOT NULL
+)
+SELECT x._SEASON_ID, x.round, x."group", x.team_id AS home_id, y.team_id AS away_id
+FROM g x JOIN g y
+  ON x._SEASON_ID = y._SEASON_ID AND x.round IS NOT DISTINCT FROM y.round
+ AND x."group" IS NOT DISTINCT FROM y."group" AND x.team_id <> y.team_id
+"""
