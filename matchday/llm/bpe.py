@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -32,7 +32,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _SPLIT = regex.compile(PATTERN)
 _NEVER = 1 << 60
 # Encoded pieces a worker remembers before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 
 
 class Vocabulary:
@@ -158,9 +158,6 @@ class Encoder(dict):
         """Token ids of ``text`` as little-endian unsigned 32-bit integers."""
         return b"".join(map(self.__getitem__, _SPLIT.findall(text)))
 
-    def decode(self, packed: bytes) -> bytes:
-        return b"".join(map(self.vocabulary.tokens.__getitem__, np.frombuffer(packed, dtype="<u4").tolist()))
-
 
 class EncodedText:
     """A text with its token ids, kept up to date through appends and edits.
@@ -202,17 +199,25 @@ class EncodedText:
         self.pieces = self.pieces[:first] + made
 
 
-@lru_cache(maxsize=2)
-def _encoder(rank_file: bytes) -> Encoder:
-    """One encoder per worker process, shared by its tasks."""
-    return Encoder(rank_file)
+@lru_cache(maxsize=1)
+def text_encoder(rank_file: bytes) -> Callable[[str | None], bytes]:
+    """Encoding of whole texts; one encoder per worker process, shared by its tasks."""
+    encoder = Encoder(rank_file)
+    return lambda text: encoder.encode(text or "")
+
+
+@lru_cache(maxsize=1)
+def id_decoder(rank_file: bytes) -> Callable[[bytes | None], bytes]:
+    """Decoding of packed ids, which needs the tokens alone."""
+    tokens = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, rank_file.splitlines())}
+    return lambda packed: b"".join(map(tokens.__getitem__, np.frombuffer(packed or b"", dtype="<u4").tolist()))
 
 
-def _per_text(rank_file, work):
+def _per_value(rank_file, prepare):
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(rank_file.value)
+        work = prepare(rank_file.value)
         for batch in batches:
-            yield pa.array([work(encoder, value.as_py()) for value in batch], pa.binary())
+            yield pa.array((work(value.as_py()) for value in batch), pa.binary(), size=len(batch))
 
     return F.arrow_udf(run, "binary")
 
@@ -232,13 +237,13 @@ def encode_texts(docs: DataFrame, rank_file: bytes, text: str = "text", to: str
     megabyte and is sent to the executors as it is.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(rank_file)
-    return docs.withColumn(to, _per_text(ranks, lambda encoder, value: encoder.encode(value or ""))(F.col(text)))
+    return docs.withColumn(to, _per_value(ranks, text_encoder)(F.col(text)))
 
 
 def decode_ids(docs: DataFrame, rank_file: bytes, ids: str = "token_ids", to: str = "decoded") -> DataFrame:
     """``docs`` with the UTF-8 bytes that its packed ids stand for; null ids give empty bytes."""
     ranks = docs.sparkSession.sparkContext.broadcast(rank_file)
-    return docs.withColumn(to, _per_text(ranks, lambda encoder, value: encoder.decode(value or b""))(F.col(ids)))
+    return docs.withColumn(to, _per_value(ranks, id_decoder)(F.col(ids)))
 
 
 def id_count(ids: Column) -> Column:

@@ -1,8 +1,8 @@
 """Secret scans: fixed patterns, and character models for what they miss.
 
 Two Markov models over characters, one of random strings and one of ordinary
-identifiers, are trained from labelled samples of the corpus: values that the
-fixed patterns find are random strings, other words are ordinary. A long
+identifiers, are trained from labelled samples: values that the fixed patterns find
+and evenly drawn strings are random, other words of the corpus are ordinary. A long
 token counts as a secret if the random model explains it better by a clear
 margin (log-likelihood ratio).
 """
@@ -26,6 +26,8 @@ KINDS = ["assign", "access", "hex", "random"]
 SAMPLE_DOCS = 2000
 # Mean log-likelihood ratio per character above which a token is random.
 MARGIN = 0.7
+# Weight of a character's overall frequency against what was seen after its predecessor.
+BACK_OFF = 5
 MASK = "[secret]"
 SPANS = "array<struct<start:int,kind:int,end:int,value:int>>"
 
@@ -54,28 +56,35 @@ def fixed_spans(text: str) -> list[tuple[int, int, int, int]]:
 
 
 def markov_model(strings: list[str]) -> np.ndarray:
-    """Log-probabilities of each next character, with one imagined sight of each pair.
+    """Log-probabilities of each next character, backed off to how often it occurs at all.
 
-    From no strings at all it is the model of evenly random characters.
+    From no strings it is the model of evenly random characters.
     """
-    counts = np.ones((len(_ALPHABET), len(_ALPHABET)))
+    counts = np.zeros((len(_ALPHABET), len(_ALPHABET)))
     for string in strings:
         codes = _CODES[np.frombuffer(string.encode(), np.uint8)]
         np.add.at(counts, (codes[:-1], codes[1:]), 1)
-    return np.log(counts / counts.sum(axis=1, keepdims=True))
+    single = (counts.sum(axis=0) + 1) / (counts.sum() + len(_ALPHABET))
+    return np.log((counts + BACK_OFF * single) / (counts.sum(axis=1, keepdims=True) + BACK_OFF))
 
 
 def train(texts: list[str]) -> np.ndarray:
-    """Log-likelihood ratios of character pairs, random strings over ordinary identifiers."""
-    random, ordinary = [], []
+    """Log-likelihood ratios of character pairs, random strings over ordinary identifiers.
+
+    Labelled as random are the values that fixed patterns find and evenly drawn
+    strings; as ordinary all other words but those that are to be judged.
+    """
+    rng = np.random.default_rng(5)
+    random = ["".join(_ALPHABET[i] for i in rng.integers(0, 62, 40)) for _ in range(1000)]
+    ordinary = []
     for text in texts:
         at = 0
         for start, _, end, value in fixed_spans(text):
             if start >= at:
                 random.append(re.sub(r"[^A-Za-z0-9+/_=-]", "", text[value:end]))
-                ordinary += _IDENTIFIER.findall(text[at:start])
+                ordinary += _IDENTIFIER.findall(_TOKEN.sub(" ", text[at:start]))
                 at = end
-        ordinary += _IDENTIFIER.findall(text[at:])
+        ordinary += _IDENTIFIER.findall(_TOKEN.sub(" ", text[at:]))
     return markov_model(random) - markov_model(ordinary)
 
 
