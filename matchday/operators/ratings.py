@@ -180,7 +180,8 @@ def as_of_ratings(events: DataFrame, ratings: DataFrame, divisions: DataFrame, s
         .join(div, ["league_type", "version", "division"])
         .select(*cols)
     )
-    rest = events.join(first.select("id"), "id", "left_anti")
+    # An event before every version of its type can match none of them.
+    rest = ev.filter(F.col("version").isNotNull()).drop("version").join(first.select("id"), "id", "left_anti")
     older = (
         rest.join(home, ["team_type", "home_sid"])
         .filter(before(F.col("version"), F.col("t")))

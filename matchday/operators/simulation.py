@@ -163,10 +163,10 @@ def expected_table(ranked: DataFrame, keys: list[str]) -> DataFrame:
 def zone_probabilities(positions: DataFrame, zones: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
     """Weighted sums of position probabilities per zone; absent positions count 0.
 
-    ``zones`` has ``zone, position, weight`` (a small fixed table) and
-    ``names`` lists its zones, so the output columns are fixed up front.
+    ``zones`` has ``keys, zone, position, weight``, so each competition has
+    its own places at stake; ``names`` fixes the output columns up front.
     """
-    joined = positions.join(F.broadcast(zones), "position")
+    joined = positions.join(zones, [*keys, "position"])
     teams = positions.select(*keys, "team_id").distinct()
     wide = joined.groupBy(*keys, "team_id").pivot("zone", names).agg(F.sum(F.col("p") * F.col("weight")))
     return teams.join(wide, [*keys, "team_id"], "left").fillna(0.0, names)
@@ -206,7 +206,8 @@ def pair_entrants(entrants: DataFrame, scheduled: DataFrame, keys: list[str], se
 
     ``entrants`` has ``keys, trial, team_id``; ``scheduled`` has ``keys,
     home_id, away_id`` for fixtures already known. A scheduled pair counts
-    only when both of its teams are entrants of the trial.
+    only when both of its teams are entrants of the trial. Of an odd number,
+    the last one drawn has a bye: its ``team_b`` is null.
     """
     pairs = scheduled.select(
         *keys, F.least("home_id", "away_id").alias("t1"), F.greatest("home_id", "away_id").alias("t2"),
@@ -226,7 +227,7 @@ def pair_entrants(entrants: DataFrame, scheduled: DataFrame, keys: list[str], se
     drawn = rest.withColumn("_slot", F.row_number().over(w) - 1).withColumn("_tie", F.floor(F.col("_slot") / 2))
     randomly = drawn.groupBy(*keys, "trial", "_tie").agg(
         F.min_by("team_id", "_slot").alias("team_a"), F.max_by("team_id", "_slot").alias("team_b"), F.count(F.lit(1)).alias("_n")
-    ).filter("_n = 2").select(*keys, "trial", "team_a", "team_b")
+    ).select(*keys, "trial", "team_a", F.when(F.col("_n") == 2, F.col("team_b")).alias("team_b"))
     return fixed.unionByName(randomly)
 
 

@@ -7,34 +7,36 @@ fresh folder below the session's checkpoint directory.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchday.operators import entities, matches, odds, standings
 from matchday.plans import common
 from matchday.session import AS_OF, work_dir
-from matchday.sources import landing
+from matchday.sources import landing, schemas
 from matchday.sources.sinks import replace_table, write_snapshot
+from matchday.sources.tables import read_table
 
 SEASON = ["_SEASON_ID"]
 
 
-def load_match_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Validate the match feed, keep each match's newest delivery and store
-    the current matches partitioned by season; returns the stored rows."""
-    f = common.feeds(spark, root)
-    out = work_dir(spark, "match_feed")
-    landing.land_match_feed(f.match_feed, os.path.join(out, "current"), os.path.join(out, "quarantine"))
-    return spark.read.parquet(os.path.join(out, "current")).select(*landing.MATCH_COLUMNS)
+def load_match_feed(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Validate the match feed, keep each match's newest delivery and merge it
+    into the table stored by season under ``target``; returns the stored rows.
 
+    ``target`` is a fresh folder unless given; rejected rows go to its
+    ``quarantine`` folder with a reason.
+    """
+    out = target or work_dir(spark, "match_feed")
+    feed = read_table(spark, root, "match_feed", schemas.MATCH_FEED)
+    return landing.land_match_feed(feed, f"{out}/current", f"{out}/quarantine").select(*landing.MATCH_COLUMNS)
 
-def adjusted_goals(spark: SparkSession, root: str) -> DataFrame:
-    """Adjusted goals of every completed match, stored per competition and season."""
+
+def adjusted_goals(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Adjusted goals of every completed match, stored per competition and season under ``target``."""
     f = common.feeds(spark, root)
     adj = matches.adjusted_goals(common.completed_matches(f))
-    out = os.path.join(work_dir(spark, "adjusted_goals"), "adjusted")
+    out = f"{target or work_dir(spark, 'adjusted_goals')}/adjusted"
     write_snapshot(adj, out, ["_NAME", "_SEASON_ID"])
     return spark.read.parquet(out).select("id", "home_adj", "away_adj", "home_avg", "away_avg")
 
@@ -113,10 +115,11 @@ def rank_across_groups(spark: SparkSession, root: str) -> DataFrame:
         groups.select("_SEASON_ID", F.col("team_id").alias("homeID"), "group"), ["_SEASON_ID", "homeID"]
     )
     keys = ["_SEASON_ID", "group"]
-    table = standings.standings(done, keys).drop("group")
-    # A team has one group per season, so its season and id find its row;
-    # joining on the group too would lose the unnamed league groups.
-    full = groups.join(table, ["_SEASON_ID", "team_id"], "left").fillna(
+    # A match between two groups gives its away team a row in the home team's
+    # group too; only the row in its own group counts. League groups have no name.
+    table = standings.standings(done, keys).select(F.col("_SEASON_ID").alias("_season"), F.col("group").alias("_group"), F.col("team_id").alias("_team"), "*").drop(*keys, "team_id")
+    own = (F.col("_SEASON_ID") == F.col("_season")) & (F.col("team_id") == F.col("_team")) & F.col("group").eqNullSafe(F.col("_group"))
+    full = groups.join(table, own, "left").drop("_season", "_group", "_team").fillna(
         0, ["played", "wins", "draws", "losses", "scored", "conceded", "goal_difference", "points"]
     )
     ranked = standings.rank_standings(full, keys)
@@ -146,14 +149,12 @@ def recent_seasons(spark: SparkSession, root: str, as_of: int = AS_OF) -> DataFr
     return entities.recent_seasons(f.competition_list, as_of)
 
 
-def load_odds_captures(spark: SparkSession, root: str) -> DataFrame:
-    """Validate odds captures and store each once with its nested markets;
-    returns a summary row per stored capture."""
-    f = common.feeds(spark, root)
-    out = work_dir(spark, "odds_captures")
-    landing.land_odds_captures(f.odds_captures, os.path.join(out, "current"), os.path.join(out, "quarantine"))
-    stored = spark.read.parquet(os.path.join(out, "current"))
-    return landing.capture_summary(stored)
+def load_odds_captures(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Validate odds captures and merge each once, with its nested markets,
+    into the table under ``target``; returns a summary row per stored capture."""
+    out = target or work_dir(spark, "odds_captures")
+    feed = read_table(spark, root, "odds_captures", schemas.ODDS_CAPTURES)
+    return landing.capture_summary(landing.land_odds_captures(feed, f"{out}/current", f"{out}/quarantine"))
 
 
 def flatten_odds(spark: SparkSession, root: str) -> DataFrame:
@@ -164,10 +165,10 @@ def pivot_odds(spark: SparkSession, root: str) -> DataFrame:
     return odds.pivot_odds(odds.flatten_odds(common.feeds(spark, root).odds_captures))
 
 
-def clean_odds(spark: SparkSession, root: str) -> DataFrame:
-    """Flat odds table, stored in full replacement."""
+def clean_odds(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Flat odds table, stored under ``target`` in full replacement."""
     f = common.feeds(spark, root)
-    out = os.path.join(work_dir(spark, "clean_odds"), "clean_odds")
+    out = f"{target or work_dir(spark, 'clean_odds')}/clean_odds"
     replace_table(common.clean_odds(f), out)
     return spark.read.parquet(out)
 
@@ -223,16 +224,35 @@ def union_fixtures(spark: SparkSession, root: str, as_of: int = AS_OF) -> DataFr
     return odds.union_fixtures(common.newest_captures(f), common.current_matches(f), as_of)
 
 
-def load_team_crosswalk(spark: SparkSession, root: str) -> DataFrame:
-    good, _, _ = landing.team_crosswalk_checked(common.feeds(spark, root).team_crosswalk)
+def load_team_crosswalk(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The distinct rows of the manual team crosswalk.
+
+    Rows without a stats id are stored under ``target`` in ``quarantine``, and
+    ids with several different rows in ``conflicts``.
+    """
+    good, bad, conflicts = landing.team_crosswalk_checked(read_table(spark, root, "team_crosswalk", schemas.TEAM_CROSSWALK))
+    out = target or work_dir(spark, "team_crosswalk")
+    replace_table(bad, f"{out}/quarantine")
+    replace_table(conflicts, f"{out}/conflicts")
     return good
 
 
-def load_league_crosswalk(spark: SparkSession, root: str) -> DataFrame:
-    good, _ = landing.league_crosswalk_checked(common.feeds(spark, root).league_crosswalk)
+def load_league_crosswalk(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The distinct cleaned rows of the manual competition crosswalk; rows
+    without a name are stored under ``target`` in ``quarantine``."""
+    good, bad = landing.league_crosswalk_checked(read_table(spark, root, "league_crosswalk", schemas.LEAGUE_CROSSWALK))
+    replace_table(bad, f"{target or work_dir(spark, 'league_crosswalk')}/quarantine")
     return good
 
 
+def local_time_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Kick-off of every match as Hong Kong local time, ``YYYY-MM-DD HH:MM``."""
+    # Timestamps without a zone keep the session's own zone out of it.
+    utc = F.expr("timestamp_ntz '1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, date_unix)")
+    local = F.convert_timezone(F.lit("UTC"), F.lit("Asia/Hong_Kong"), utc)
+    return common.current_matches(common.feeds(spark, root)).select("id", F.substring(local.cast("string"), 1, 16).alias("kick_off"))
+
+
 # Reference SQL (DuckDB dialect) over the landed tables registered as views,
 # used by the tests to check the jobs above.
 CURRENT_MATCHES_SQL = "SELECT * FROM match_feed QUALIFY row_number() OVER (PARTITION BY id ORDER BY _LANDED DESC) = 1"

@@ -16,15 +16,8 @@ TRIALS = 10000
 SEED = 20261130
 COMP = ["competition"]
 
-# Zone weights of the league outlook: (zone, first position, last position,
-# weight). The default board shows the title, the top four and the bottom
-# three; other leagues pass their own table.
-DEFAULT_ZONES = [
-    ("champion", 1, 1, 1.0),
-    ("top_four", 1, 4, 1.0),
-    ("fifth", 5, 5, 1.0),
-    ("relegation", 18, 20, 1.0),
-]
+# Places at stake, as named in the zone table of each competition.
+ZONES = ["title", "continental", "relegation"]
 
 
 def latest_season_ids(f) -> DataFrame:
@@ -200,19 +193,15 @@ def expected_table(spark: SparkSession, root: str, trials: int = TRIALS, seed: i
     return simulation.expected_table(_league_trials(f, trials, seed, COMP), COMP)
 
 
-def zone_names(zones: list[tuple[str, int, int, float]]) -> list[str]:
-    return list(dict.fromkeys(z for z, *_ in zones))
-
-
-def zones_frame(spark: SparkSession, zones: list[tuple[str, int, int, float]]) -> DataFrame:
-    rows = [(z, p, w) for z, lo, hi, w in zones for p in range(lo, hi + 1)]
-    return spark.createDataFrame(rows, "zone string, position int, weight double")
+def zone_places(f) -> DataFrame:
+    """``competition, zone, position, weight`` of every place at stake."""
+    return f.league_zones.select("competition", "zone", F.col("position").cast("int").alias("position"), "weight").distinct()
 
 
 def zone_probabilities(spark: SparkSession, root: str, trials: int = TRIALS, seed: int = SEED) -> DataFrame:
     f = common.feeds(spark, root)
     pos = simulation.position_distribution(_league_trials(f, trials, seed, COMP), COMP, trials)
-    return simulation.zone_probabilities(pos, zones_frame(spark, DEFAULT_ZONES), COMP, zone_names(DEFAULT_ZONES))
+    return simulation.zone_probabilities(pos, zone_places(f), COMP, ZONES)
 
 
 def _team_ratings(f) -> DataFrame:
@@ -230,14 +219,13 @@ def league_outlook(spark: SparkSession, root: str, trials: int = TRIALS, seed: i
     ranked = _league_trials(f, trials, seed, COMP)
     pos = simulation.position_distribution(ranked, COMP, trials)
     exp = simulation.expected_table(ranked, COMP)
-    zones = simulation.zone_probabilities(pos, zones_frame(spark, DEFAULT_ZONES), COMP, zone_names(DEFAULT_ZONES))
+    zones = simulation.zone_probabilities(pos, zone_places(f), COMP, ZONES)
     board = exp.join(zones, [*COMP, "team_id"], "left").join(_team_ratings(f), "team_id", "left")
-    zone_cols = zone_names(DEFAULT_ZONES)
     return board.select(
         "competition", "team_id", "name",
         F.round("rating", 1).alias("rating"), F.round("offence_rate", 2).alias("offence"), F.round("defence_rate", 2).alias("defence"),
         F.round("points", 1).alias("points"), F.round(F.col("scored") - F.col("conceded"), 1).alias("goal_difference"),
-        *[F.round(F.coalesce(F.col(z), F.lit(0.0)), 3).alias(z) for z in zone_cols],
+        *[F.round(F.coalesce(F.col(z), F.lit(0.0)), 3).alias(z) for z in ZONES],
     ).orderBy("competition", F.col("points").desc(), "team_id")
 
 

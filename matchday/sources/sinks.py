@@ -3,9 +3,13 @@ table replacement."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchday.session import path_exists
+
 
 def partition_safe(value):
     """Partition values with ``/`` would create extra folders; use a space."""
@@ -34,6 +38,24 @@ def write_snapshot(df: DataFrame, path: str, keys: list[str], fmt: str = "parque
     )
 
 
+def merge_snapshot(
+    df: DataFrame, path: str, partition: str, newest: Callable[[DataFrame], DataFrame] = DataFrame.distinct
+) -> DataFrame:
+    """Merge ``df`` into the partitions of ``path`` that it touches; return all stored rows.
+
+    Rows already stored in those partitions stay unless ``newest``, applied to
+    old and new rows together, drops them. Partitions are replaced only when
+    the whole job has ended, so reading the ones to be replaced is safe.
+    """
+    spark, rows = df.sparkSession, df
+    if path_exists(spark, path):
+        touched = df.select(partition).distinct()
+        stored = spark.read.schema(df.schema).parquet(path)
+        rows = df.unionByName(stored.join(touched, stored[partition].eqNullSafe(touched[partition]), "left_semi"))
+    write_snapshot(newest(rows), path, [partition])
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def replace_table(df: DataFrame, path: str) -> None:
     """Materialise a query, replacing the previous contents in full."""
     df.write.mode("overwrite").parquet(path)

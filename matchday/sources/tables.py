@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
     """One landed table, ``<root>/<name>.parquet``.
 
     Catalyst prunes columns and pushes filters into the scan, so callers
-    select only what they use and filter as early as they like.
+    select only what they use and filter as early as they like. Landing jobs
+    pass the feed's fixed ``schema``; fields unknown to it are left out.
     """
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 class Feeds:

@@ -24,13 +24,14 @@ OUTPUT_COLUMNS = ["id", "home_adj", "away_adj", "home_avg", "away_avg"]
 
 
 def _apply_batch(spark: SparkSession, batch: DataFrame, deliveries: str, output: str) -> None:
-    touched = [r[0] for r in batch.select("_SEASON_ID").distinct().collect()]
-    if not touched:
+    if batch.isEmpty():
         return
+    touched = batch.select("_SEASON_ID").distinct()
     batch.write.mode("append").partitionBy("_SEASON_ID").parquet(deliveries)
-    seen = spark.read.parquet(deliveries).filter(F.col("_SEASON_ID").isin(touched))
-    adj = adjusted_goals(completed(current_matches(seen)))
-    write_snapshot(adj.select(*OUTPUT_COLUMNS, "_SEASON_ID"), output, ["_SEASON_ID"])
+    seen = spark.read.schema(batch.schema).parquet(deliveries).join(touched, "_SEASON_ID", "left_semi")
+    adj = adjusted_goals(completed(current_matches(seen))).select(*OUTPUT_COLUMNS, "_SEASON_ID")
+    # A row without id marks each touched season, so one whose last result was withdrawn is replaced too.
+    write_snapshot(adj.unionByName(touched, allowMissingColumns=True), output, ["_SEASON_ID"])
 
 
 def start_adjusted_goals_stream(
@@ -62,13 +63,13 @@ def start_adjusted_goals_stream(
 
 
 def read_adjusted(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(state_dir, "adjusted")).select(*OUTPUT_COLUMNS)
+    return spark.read.parquet(os.path.join(state_dir, "adjusted")).filter("id is not null").select(*OUTPUT_COLUMNS)
 
 
 def stream_adjusted_goals(spark: SparkSession, root: str) -> DataFrame:
     """Run the stream over the landed match feed until it is drained and
     return the adjusted goals it maintains."""
     state = work_dir(spark, "stream_adjusted_goals")
-    query = start_adjusted_goals_stream(spark, root, state, file_pattern="match_feed.parquet")
+    query = start_adjusted_goals_stream(spark, f"{root}/match_feed.parquet", state)
     query.awaitTermination()
     return read_adjusted(spark, state)

@@ -17,14 +17,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matchday.operators import simulation
 from matchday.plans import common, forecasts
-from matchday.session import work_dir
+from matchday.session import path_exists, work_dir
 from matchday.sources.sinks import write_snapshot
 
 COLUMNS = ["competition", "version", "team_id", "position", "p", "points"]
 
 
 def _last_forecasts(spark: SparkSession, store: str) -> DataFrame | None:
-    if not os.path.exists(store):
+    if not path_exists(spark, store):
         return None
     return spark.read.parquet(store).groupBy("competition").agg(F.max("version").alias("last_forecast"))
 
@@ -50,8 +50,8 @@ def start_forecast_updates(
     spark: SparkSession, root: str, state_dir: str, trials: int = forecasts.TRIALS, seed: int = forecasts.SEED
 ) -> StreamingQuery:
     """Stream ``rating_snapshots`` files under ``root``; forecasts land in ``<state_dir>/forecasts``."""
-    schema = spark.read.option("pathGlobFilter", "rating_snapshots.parquet").parquet(root).schema
-    stream = spark.readStream.schema(schema).option("pathGlobFilter", "rating_snapshots.parquet").parquet(root)
+    source = f"{root}/rating_snapshots.parquet"
+    stream = spark.readStream.schema(spark.read.parquet(source).schema).parquet(source)
     store = os.path.join(state_dir, "forecasts")
     return (
         stream.writeStream.foreachBatch(lambda df, _: _apply_batch(spark, df, root, store, trials, seed))
@@ -66,6 +66,6 @@ def stream_forecast_updates(spark: SparkSession, root: str, trials: int = foreca
     state = work_dir(spark, "stream_forecast_updates")
     start_forecast_updates(spark, root, state, trials, seed).awaitTermination()
     store = os.path.join(state, "forecasts")
-    if not os.path.exists(store):
+    if not path_exists(spark, store):
         return spark.createDataFrame([], "competition string, version long, team_id long, position int, p double, points double")
     return spark.read.parquet(store).select(*COLUMNS)
