@@ -17,6 +17,15 @@ def read_table(spark: SparkSession, root: str, name: str, schema: StructType | N
     return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def stream_source(root: str, name: str) -> str:
+    """Where a stream finds a landed table, be it one file or a folder of files.
+
+    A stream takes a single file only by a pattern, so this is one that
+    matches the table alone.
+    """
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
 class Feeds:
     """Lazily opened tables of one landed data folder."""
 

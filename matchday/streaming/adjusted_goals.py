@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from matchday.operators.matches import adjusted_goals, completed, current_matches
 from matchday.session import work_dir
 from matchday.sources.sinks import write_snapshot
+from matchday.sources.tables import stream_source
 
 OUTPUT_COLUMNS = ["id", "home_adj", "away_adj", "home_avg", "away_avg"]
 
@@ -70,6 +71,6 @@ def stream_adjusted_goals(spark: SparkSession, root: str) -> DataFrame:
     """Run the stream over the landed match feed until it is drained and
     return the adjusted goals it maintains."""
     state = work_dir(spark, "stream_adjusted_goals")
-    query = start_adjusted_goals_stream(spark, f"{root}/match_feed.parquet", state)
+    query = start_adjusted_goals_stream(spark, stream_source(root, "match_feed"), state)
     query.awaitTermination()
     return read_adjusted(spark, state)

@@ -19,6 +19,7 @@ from matchday.operators import simulation
 from matchday.plans import common, forecasts
 from matchday.session import path_exists, work_dir
 from matchday.sources.sinks import write_snapshot
+from matchday.sources.tables import stream_source
 
 COLUMNS = ["competition", "version", "team_id", "position", "p", "points"]
 
@@ -50,7 +51,7 @@ def start_forecast_updates(
     spark: SparkSession, root: str, state_dir: str, trials: int = forecasts.TRIALS, seed: int = forecasts.SEED
 ) -> StreamingQuery:
     """Stream ``rating_snapshots`` files under ``root``; forecasts land in ``<state_dir>/forecasts``."""
-    source = f"{root}/rating_snapshots.parquet"
+    source = stream_source(root, "rating_snapshots")
     stream = spark.readStream.schema(spark.read.parquet(source).schema).parquet(source)
     store = os.path.join(state_dir, "forecasts")
     return (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matchday.operators import simulation
 from matchday.plans import feeds, forecasts
 from matchday.sources import landing, schemas
+from matchday.sources.tables import stream_source
 from matchday.streaming.adjusted_goals import read_adjusted, start_adjusted_goals_stream
 
 
@@ -47,7 +48,7 @@ def test_stream_follows_corrections(spark, tmp_path):
 
     def arrive(*rows):
         matches(spark, *rows).coalesce(1).write.mode("append").parquet(source)
-        start_adjusted_goals_stream(spark, source, state).awaitTermination()
+        start_adjusted_goals_stream(spark, stream_source(str(tmp_path), "match_feed"), state).awaitTermination()
         return sorted(r["id"] for r in read_adjusted(spark, state).collect())
 
     assert arrive(match(1), match(2, season=8)) == [1, 2]
