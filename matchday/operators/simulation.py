@@ -20,11 +20,7 @@ from matchday.functions.poisson import scoring_rate
 from matchday.operators.standings import rank_order
 
 RATE_FLOOR = 0.2
-# Poisson support kept per fixture; the mass beyond it is below 1e-12 for
-# any realistic scoring rate, so draws are effectively uncapped.
-MAX_DRAW = 40
 TRIAL_BLOCK = 100
-_LOG_FACTORIALS = [math.lgamma(k + 1) for k in range(MAX_DRAW)]
 
 
 def uniform(*parts: Column) -> Column:
@@ -34,17 +30,16 @@ def uniform(*parts: Column) -> Column:
 
 
 def poisson_cdf(rate: Column) -> Column:
-    """Cumulative Poisson probabilities for 0..MAX_DRAW-1 goals, built once per fixture."""
-    logs = F.lit(_LOG_FACTORIALS)
-    pmf = F.transform(
-        F.sequence(F.lit(0), F.lit(MAX_DRAW - 1)),
-        lambda k: F.exp(-rate + k.cast("double") * F.log(rate) - F.element_at(logs, k + 1)),
-    )
-    start = F.struct(F.array().cast("array<double>").alias("c"), F.lit(0.0).alias("s"))
-    acc = F.aggregate(
-        pmf, start, lambda a, p: F.struct(F.array_append(a["c"], a["s"] + p).alias("c"), (a["s"] + p).alias("s"))
-    )
-    return acc["c"]
+    """Cumulative Poisson probabilities of 0, 1, 2, ... goals, built once per fixture.
+
+    The list is as long as the rate needs: what lies beyond it is less likely
+    than the smallest step between two uniforms.
+    """
+    last = F.ceil(rate + 10 * F.sqrt(rate) + 12).cast("int")
+    first = F.exp(-rate)
+    start = F.struct(F.array(first).alias("c"), first.alias("p"))
+    return F.aggregate(F.sequence(F.lit(1), last), start, lambda a, k: F.struct(
+        F.array_append(a["c"], F.element_at(a["c"], -1) + a["p"] * rate / k).alias("c"), (a["p"] * rate / k).alias("p")))["c"]
 
 
 def draw(cdf: Column, u: Column) -> Column:
@@ -191,14 +186,11 @@ def advance_teams(ranked: DataFrame, advancement: DataFrame, keys: list[str]) ->
     """Send teams whose rank falls in an inclusive range to the named round.
 
     ``ranked`` has ``keys, trial, round, team_id, rank``; ``advancement`` has
-    ``keys, from_round, to_round, start, end`` and is one row per format
-    edge, so it is broadcast and the range test stays a filter on each task.
+    ``keys, from_round, to_round, start, end``, one row per format edge.
     """
-    rng = advancement.select(*[F.col(k).alias(f"_adv_{k}") for k in keys], "from_round", "to_round", "start", "end")
-    cond = (ranked["round"] == rng["from_round"]) & ranked["rank"].between(rng["start"], rng["end"])
-    for k in keys:
-        cond = cond & (ranked[k] == rng[f"_adv_{k}"])
-    return ranked.join(F.broadcast(rng), cond).select(*keys, "trial", F.col("to_round").alias("round"), "team_id", "rank")
+    ranges = advancement.select(*keys, F.col("from_round").alias("round"), "to_round", "start", "end")
+    return ranked.join(ranges, [*keys, "round"]).filter(F.col("rank").between(F.col("start"), F.col("end"))).select(
+        *keys, "trial", F.col("to_round").alias("round"), "team_id", "rank")
 
 
 def pair_entrants(entrants: DataFrame, scheduled: DataFrame, keys: list[str], seed: int) -> DataFrame:
@@ -231,44 +223,62 @@ def pair_entrants(entrants: DataFrame, scheduled: DataFrame, keys: list[str], se
     return fixed.unionByName(randomly)
 
 
-def tie_winners(ties: DataFrame, keys: list[str], legs: int, seed: int) -> DataFrame:
+def scheduled_ties(matches: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per tie of a knockout round, from its one or two matches.
+
+    ``matches`` has ``keys, id, date_unix, home_id, away_id, home_goals,
+    away_goals``, with null goals until a match is complete. ``home_id`` is
+    the first leg's host; ``a1, b1`` are the goals of host and guest in the
+    first leg, ``a2, b2`` in the second.
+    """
+    leg = F.struct("date_unix", "id", "home_id", "away_id", "home_goals", "away_goals")
+    ties = matches.groupBy(*keys, F.least("home_id", "away_id").alias("_low"), F.greatest("home_id", "away_id").alias("_high")).agg(
+        F.array_sort(F.collect_list(leg)).alias("_legs"))
+    first, second = F.get("_legs", F.lit(0)), F.get("_legs", F.lit(1))
+    same_host = second["home_id"] == first["home_id"]
+    return ties.select(
+        *keys, first["home_id"].alias("home_id"), first["away_id"].alias("away_id"),
+        first["home_goals"].alias("a1"), first["away_goals"].alias("b1"),
+        F.when(same_host, second["home_goals"]).otherwise(second["away_goals"]).alias("a2"),
+        F.when(same_host, second["away_goals"]).otherwise(second["home_goals"]).alias("b2"))
+
+
+def tie_winners(ties: DataFrame, keys: list[str], seed: int) -> DataFrame:
     """Winner of each tie over one or two legs.
 
-    ``ties`` has ``keys, trial, team_a, team_b`` and the four rates
+    ``ties`` has ``keys, trial, team_a, team_b, legs`` and the four rates
     ``a_home_rate, b_away_rate`` (``team_a`` at home) and ``b_home_rate,
     a_away_rate`` (``team_b`` at home). Leg one is hosted by ``team_a``,
-    leg two by ``team_b``. Level aggregates go to extra time at a third of
-    the rates (floored at 0.2) hosted by the last leg's home side, then to an
-    even coin. For a one-leg tie at a neutral venue, pass rates without
-    home advantage.
+    leg two by ``team_b``. ``a1, b1, a2, b2`` hold the goals of legs already
+    played, and ``known_winner`` a team known to have gone on; all may be null.
+
+    Level aggregates go to extra time at a third of the rates (floored at 0.2)
+    hosted by the last leg's home side, then to an even coin. If the last leg
+    is over, its score includes extra time, so the coin decides at once. A
+    team without an opponent (null ``team_b``) goes on.
     """
     key = [F.lit(seed), *[F.col(k) for k in keys], F.col("trial"), F.col("team_a"), F.col("team_b")]
-
-    def goals(rate: str, phase: int) -> Column:
-        return draw(poisson_cdf(F.col(rate)), uniform(*key, F.lit(phase)))
-
-    df = ties.withColumn("_a1", goals("a_home_rate", 11)).withColumn("_b1", goals("b_away_rate", 12))
-    if legs == 2:
-        df = df.withColumn("_b2", goals("b_home_rate", 21)).withColumn("_a2", goals("a_away_rate", 22))
-        host_a = F.lit(False)
-    else:
-        df = df.withColumn("_b2", F.lit(0)).withColumn("_a2", F.lit(0))
-        host_a = F.lit(True)
-    df = df.withColumn("_ta", F.col("_a1") + F.col("_a2")).withColumn("_tb", F.col("_b1") + F.col("_b2"))
-    et_a = F.when(host_a, F.col("a_home_rate")).otherwise(F.col("a_away_rate")) / 3
-    et_b = F.when(host_a, F.col("b_away_rate")).otherwise(F.col("b_home_rate")) / 3
-    df = df.withColumn("_eta", draw(poisson_cdf(F.greatest(et_a, F.lit(RATE_FLOOR))), uniform(*key, F.lit(31)))).withColumn(
-        "_etb", draw(poisson_cdf(F.greatest(et_b, F.lit(RATE_FLOOR))), uniform(*key, F.lit(32)))
-    )
-    level = F.col("_ta") == F.col("_tb")
-    fa = F.col("_ta") + F.when(level, F.col("_eta")).otherwise(0)
-    fb = F.col("_tb") + F.when(level, F.col("_etb")).otherwise(0)
+    two = F.col("legs") == 2
+
+    def goals(rate: Column, phase: int) -> Column:
+        return draw(poisson_cdf(F.greatest(rate, F.lit(RATE_FLOOR))), uniform(*key, F.lit(phase)))
+
+    def total(first: str, first_rate: str, second: str, second_rate: str, phase: int) -> Column:
+        leg_two = F.when(two, F.coalesce(F.col(second), goals(F.col(second_rate), phase + 10))).otherwise(0)
+        return F.coalesce(F.col(first), goals(F.col(first_rate), phase)) + leg_two
+
+    scored = ties.withColumn("_ta", total("a1", "a_home_rate", "a2", "a_away_rate", 11)).withColumn(
+        "_tb", total("b1", "b_away_rate", "b2", "b_home_rate", 12))
+    extra = (F.col("_ta") == F.col("_tb")) & F.when(two, F.col("a2")).otherwise(F.col("a1")).isNull()
+    extra_a = goals(F.when(two, F.col("a_away_rate")).otherwise(F.col("a_home_rate")) / 3, 31)
+    extra_b = goals(F.when(two, F.col("b_home_rate")).otherwise(F.col("b_away_rate")) / 3, 32)
+    final = scored.withColumn("goals_a", F.col("_ta") + F.when(extra, extra_a).otherwise(0)).withColumn(
+        "goals_b", F.col("_tb") + F.when(extra, extra_b).otherwise(0))
     coin = uniform(*key, F.lit(41)) < 0.5
-    a_wins = (fa > fb) | ((fa == fb) & coin)
-    return df.select(
-        *keys, "trial", "team_a", "team_b", fa.alias("goals_a"), fb.alias("goals_b"),
-        F.when(a_wins, F.col("team_a")).otherwise(F.col("team_b")).alias("winner"),
-    )
+    a_wins = F.col("team_b").isNull() | (F.col("goals_a") > F.col("goals_b")) | ((F.col("goals_a") == F.col("goals_b")) & coin)
+    return final.select(
+        *keys, "trial", "team_a", "team_b", "goals_a", "goals_b",
+        F.coalesce("known_winner", F.when(a_wins, F.col("team_a")).otherwise(F.col("team_b"))).alias("winner"))
 
 
 def round_name_key(name: Column) -> Column:
@@ -277,7 +287,10 @@ def round_name_key(name: Column) -> Column:
 
 
 def round_probabilities(reached: DataFrame, keys: list[str], trials: int) -> DataFrame:
-    """Share of trials in which each team reaches each round (``round``)."""
+    """Share of trials in which each team reaches each round.
+
+    ``reached`` has a row per trial, round and team in it.
+    """
     return reached.groupBy(*keys, "team_id", round_name_key(F.col("round")).alias("round")).agg(
-        (F.countDistinct("trial") / F.lit(float(trials))).alias("p")
+        (F.count("trial") / F.lit(float(trials))).alias("p")
     )

@@ -1,10 +1,10 @@
-"""Season, group-stage and cup forecasts and the outlook boards built on them."""
+"""League forecasts and the outlook boards built on them."""
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchday.operators import entities, ratings, simulation
@@ -49,29 +49,35 @@ def _season_fixtures(f) -> DataFrame:
     )
 
 
-def _season_teams(f) -> DataFrame:
-    latest = latest_season_ids(f)
-    entrants = f.team_feed.join(latest, "_SEASON_ID").select("competition", F.col("id").alias("team_id")).distinct()
+def team_strengths(f) -> DataFrame:
+    """``team_id, type, offence, defence`` of every rated team, from the newest ratings."""
     teams = common.master_teams(f).select(F.col("footystats_id").alias("team_id"), "solver_id", "type")
     snaps = ratings.unique_ratings(ratings.latest_snapshot(f.rating_snapshots, ["_TYPE"], "_DATE_UNIX")).select(
         F.col("_TYPE").alias("type"), F.col("id").alias("solver_id"), "offence", "defence"
     )
-    return entrants.join(teams, "team_id").join(snaps, ["type", "solver_id"]).select(
-        "competition", "team_id", "offence", "defence"
-    )
+    return teams.join(snaps, ["type", "solver_id"]).select("team_id", "type", "offence", "defence")
+
+
+def _season_teams(f) -> DataFrame:
+    latest = latest_season_ids(f)
+    entrants = f.team_feed.join(latest, "_SEASON_ID").select("competition", F.col("id").alias("team_id")).distinct()
+    return entrants.join(team_strengths(f), "team_id").select("competition", "team_id", "offence", "defence")
 
 
 def season_teams(spark: SparkSession, root: str) -> DataFrame:
     return _season_teams(common.feeds(spark, root))
 
 
-def _league_factors(f, leagues: DataFrame | None = None) -> DataFrame:
-    lg = common.master_leagues(f) if leagues is None else leagues
-    divs = ratings.unique_divisions(ratings.latest_snapshot(f.division_snapshots, ["_TYPE"], "_DATE_UNIX")).select(
+def division_factors(f) -> DataFrame:
+    """``type, division, avg_goal, home_adv`` of the newest ratings."""
+    return ratings.unique_divisions(ratings.latest_snapshot(f.division_snapshots, ["_TYPE"], "_DATE_UNIX")).select(
         F.col("_TYPE").alias("type"), "division", "avg_goal", "home_adv"
     )
-    return lg.select(F.col("footystats_name").alias("competition"), "type", "division").join(
-        divs, ["type", "division"]
+
+
+def _league_factors(f) -> DataFrame:
+    return common.master_leagues(f).select(F.col("footystats_name").alias("competition"), "type", "division").join(
+        division_factors(f), ["type", "division"]
     ).select("competition", "avg_goal", "home_adv")
 
 
@@ -247,55 +253,6 @@ def forecast_records(spark: SparkSession, root: str, trials: int = TRIALS, seed:
     ).withColumn("record", F.to_json(F.struct("team", "group", "positions", "table")))
 
 
-def group_stage_frames(f) -> tuple[DataFrame, DataFrame]:
-    """(rated group-stage fixtures with a ``group`` column, group entries).
-
-    A latest season's standings entries with a group name define the groups;
-    a match belongs to its home team's group.
-    """
-    latest = latest_season_ids(f)
-    entries = (
-        f.standing_tables.join(latest, "_SEASON_ID")
-        .select("competition", F.explode("specific_tables").alias("r"))
-        .select("competition", F.explode("r.groups").alias("g"))
-        .select("competition", F.col("g.name").alias("group"), F.explode("g.table.id").alias("team_id"))
-        .filter(F.col("group").isNotNull() & F.col("team_id").isNotNull())
-    )
-    entries = entries.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("competition", "team_id").orderBy("group"))
-    ).filter("_rn = 1").drop("_rn")
-    fx = rated_fixtures(f).join(
-        entries.select("competition", F.col("team_id").alias("home_id"), "group"), ["competition", "home_id"]
-    )
-    return fx, entries
-
-
-def group_forecast(spark: SparkSession, root: str, trials: int = TRIALS, seed: int = SEED) -> DataFrame:
-    """Group positions and cross-group rankings per trial, as probabilities.
-
-    ``kind`` is ``group`` for the position within the group and ``overall``
-    for the rank across the groups (group position, then points, goal
-    difference and goals), which shows the chance of being a best runner-up.
-    """
-    f = common.feeds(spark, root)
-    keys = ["competition", "group"]
-    fx, _ = group_stage_frames(f)
-    ranked = _checkpointed(spark, _league_trials(f, trials, seed, keys, fx))
-    overall = ranked.withColumn(
-        "overall",
-        F.row_number().over(
-            Window.partitionBy("competition", "trial").orderBy(
-                F.col("position").asc(), F.col("points").desc(), F.col("goal_difference").desc(), F.col("scored").desc(), F.col("team_id").asc()
-            )
-        ),
-    )
-    in_group = simulation.position_distribution(overall, keys, trials).withColumn("kind", F.lit("group"))
-    across = overall.groupBy(*keys, "team_id", F.col("overall").alias("position")).agg(
-        (F.count(F.lit(1)) / F.lit(float(trials))).alias("p")
-    ).withColumn("kind", F.lit("overall"))
-    return in_group.unionByName(across).select("competition", "group", "team_id", "kind", "position", "p")
-
-
 # Reference SQL (DuckDB dialect) for two legs, used by the tests.
 ROUND_ROBIN_SQL = """
 WITH g AS (
