@@ -43,14 +43,14 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * set_in > len(hashes)).view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and the ``fingerprint`` of each text as a signed long."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, key: str = "doc_id") -> DataFrame:
+    """Column ``key`` and the ``fingerprint`` of each text as a signed long."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield pa.array(np.array([fingerprint(v.as_py(), shingle_words) for v in batch], np.uint64).view(np.int64))
 
-    return docs.select("doc_id", F.arrow_udf(run, "long")("text").alias("fingerprint"))
+    return docs.select(key, F.arrow_udf(run, "long")("text").alias("fingerprint"))
 
 
 def join_groups(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -126,6 +126,13 @@ def fingerprint_links(distinct: DataFrame, radius: int = RADIUS, tile_rows: int
     return dealt.groupBy("low", "high").applyInPandas(tile_links(radius), "a long, b long")
 
 
+def with_roots(distinct: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """``distinct`` fingerprints with the ``root`` of their group, the same for all that are linked."""
+    groups = connected(fingerprint_links(distinct, radius))
+    return distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
+        distinct["*"], F.coalesce("root", "fingerprint").alias("root"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """``doc_id, fingerprint, component_id`` of every document.
 
@@ -137,10 +144,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, r
     ``component_id``. Other columns are ignored, an empty table gives no rows.
     """
     marked = Scratch(docs.sparkSession).store(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest"))
-    groups = connected(fingerprint_links(distinct, radius))
-    rooted = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
-        "fingerprint", "smallest", F.coalesce("root", "fingerprint").alias("root"))
+    rooted = with_roots(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest")), radius)
     smallest = rooted.groupBy("root").agg(F.min("smallest").alias("component_id"))
     named = rooted.select("fingerprint", "root").join(smallest, "root").drop("root")
     return marked.join(named, "fingerprint").select(
@@ -148,10 +152,19 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, r
 
 
 def one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the smallest ``doc_id``."""
-    groups = near_duplicate_groups(docs, shingle_words, radius)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates(["doc_id"])
+    """``docs`` with one document of each near-duplicate group.
+
+    It is the one with the smallest ``doc_id``, then with the smallest digest of
+    its text; rows without ``doc_id`` come last. Different texts that share a
+    ``doc_id``, or have none, are documents of their own.
+    """
+    # The digest has a fixed length, so a key belongs to one text and one doc_id.
+    key = F.concat(F.md5(F.coalesce("text", F.lit(""))), F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key.alias("key")).alias("place")
+    marked = Scratch(docs.sparkSession).store(fingerprints(docs.select(place, "text"), shingle_words, "place"), "fingerprints")
+    rooted = with_roots(marked.groupBy("fingerprint").agg(F.min("place").alias("first")), radius)
+    kept = rooted.groupBy("root").agg(F.min("first").alias("first")).select(F.col("first.key").alias("_key"))
+    return docs.withColumn("_key", key).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -95,6 +95,15 @@ def test_simhash_groups(docs):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(group.values()))
 
 
+def test_one_per_group_goes_by_text(spark):
+    texts = [made_up(seed, 80) for seed in range(20, 26)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3]), (None, texts[4]), (8, texts[4]), (9, texts[4]), (3, texts[5]), (None, None), (None, "")]
+    kept = simhash.one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    named = [(r["doc_id"], r["text"]) for r in kept if r["text"]]
+    assert len(kept) == 7 and len(named) == 6
+    assert set(named) == {(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4]), (3, texts[5])}
+
+
 def test_near_pairs_are_complete():
     rng = np.random.default_rng(5)
     a = rng.integers(0, 1 << 63, 300, np.uint64)
