@@ -1,9 +1,10 @@
 """Removal of repeated passages by hashing lines and sentences.
 
 Texts are cut into units at line breaks and sentence ends. The digests of the
-normalised units are grouped over all documents; the earliest occurrence of
-each, by ``doc_id`` and place, stays. Later ones go where they form a passage
-of some length, so a stock phrase inside other text is left alone.
+normalised lines and units are grouped over all documents; the earliest
+occurrence of each, by ``doc_id`` and place, stays. Later copies of a whole line
+always go. Sentences inside a line go where they form a passage of some length,
+so a stock phrase inside other text is left alone.
 """
 
 from __future__ import annotations
@@ -19,10 +20,12 @@ from pyspark.sql import functions as F
 
 from matchday.sources.tables import read_table
 
-# Units with fewer words are not compared; they go with the passage around them.
+# Sentences with fewer words are compared only as whole lines; inside a line they go with the passage around them.
 UNIT_WORDS = 4
-# A passage of repeated units is removed from so many words on.
+# A passage of repeated sentences is removed from so many words on.
 PASSAGE_WORDS = 15
+# Places from here on are those of lines.
+LINES = 1 << 30
 
 _BOUNDARY = re.compile(r"[.!?]+\s+|\n\s*")
 
@@ -35,32 +38,56 @@ def units(text: str) -> list[tuple[int, int]]:
     return list(zip([0, *ends], ends))
 
 
+def lines(text: str, parts: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The first unit of each line, and the one after its last; ``parts`` are the text's units."""
+    ends = [place + 1 for place, (start, end) in enumerate(parts) if text.find("\n", start, end) >= 0]
+    if not ends or ends[-1] < len(parts):
+        ends.append(len(parts))
+    return list(zip([0, *ends], ends))
+
+
 def unit_digests(text: str | None) -> tuple[list[int], np.ndarray]:
-    """Places among the text's units, and digests, of the units long enough to compare."""
+    """Places and digests of the text's lines, and of its units that are long enough to compare."""
     places, digests = [], []
-    for place, (start, end) in enumerate(units(text or "")):
-        words = text[start:end].lower().split() if text else []
-        if len(words) >= UNIT_WORDS:
+    parts = units(text) if text else []
+    words = [text[start:end].lower().split() for start, end in parts]
+    for place, own in enumerate(words):
+        if len(own) >= UNIT_WORDS:
             places.append(place)
-            digests.append(xxhash.xxh3_64_intdigest(" ".join(words)))
+            digests.append(xxhash.xxh3_64_intdigest(" ".join(own)))
+    for line, (first, end) in enumerate(lines(text, parts) if text else []):
+        if own := " ".join(word for unit in words[first:end] for word in unit):
+            places.append(LINES + line)
+            digests.append(xxhash.xxh3_64_intdigest(own, seed=1))
     return places, np.array(digests, np.uint64).view(np.int64)
 
 
 def cut(text: str, repeated: set[int], passage_words: int) -> tuple[str, list[tuple[int, int]]]:
-    """``text`` without its repeated passages, and the offsets of what went."""
-    found, run, words = [], [], 0
-    for place, (start, end) in enumerate([*units(text), (len(text), len(text))]):
+    """``text`` without its repeated lines and passages, and the offsets of what went."""
+    parts = units(text)
+    whole, alone = set(), set()
+    for line, (first, end) in enumerate(lines(text, parts)):
+        if LINES + line in repeated:
+            whole.update(range(first, end))
+        elif end == first + 1:
+            alone.add(first)
+    repeated = repeated | whole
+    gone, run, words = [], [], 0
+    for place, (start, end) in enumerate([*parts, (len(text), len(text))]):
         size = len(text[start:end].split())
-        if start < end and (place in repeated or run and size < UNIT_WORDS):
-            run.append((place, start, end))
+        if start < end and (place in repeated or run and size < UNIT_WORDS and not (size and place in alone)):
+            run.append((place, size))
             words += size
             continue
         while run and run[-1][0] not in repeated:  # short units after the passage are not part of it
-            _, tail_start, tail_end = run.pop()
-            words -= len(text[tail_start:tail_end].split())
-        if run and words >= passage_words:
-            found.append((run[0][1], run[-1][2]))
+            words -= run.pop()[1]
+        gone += [unit for unit, _ in run if words >= passage_words or unit in whole]
         run, words = [], 0
+    found: list[tuple[int, int]] = []
+    for start, end in (parts[unit] for unit in gone):
+        if found and found[-1][1] == start:
+            start = found.pop()[0]
+        found.append((start, end))
     kept, at = [], 0
     for start, end in found:
         kept.append(text[at:start])
@@ -69,7 +96,7 @@ def cut(text: str, repeated: set[int], passage_words: int) -> tuple[str, list[tu
 
 
 def without_repeats(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
-    """``docs`` without later copies of passages; ``removed`` holds their offsets.
+    """``docs`` without later copies of lines and passages; ``removed`` holds their offsets.
 
     ``removed`` is an array of ``start, end`` in code points of the original
     text. Every row is returned, in the end with an empty text; null texts

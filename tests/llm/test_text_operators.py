@@ -149,6 +149,13 @@ def test_repeated_passages(spark, docs):
     assert passages.without_repeats(docs).count() == docs.count()
 
 
+def test_repeated_lines_of_any_length(spark):
+    rows = [(1, "Read more\nFirst own line here.\nShare\nA short line of six words."), (2, "Second own line here.\nread  more\nNew\nA short line of six words.\nShare\nShare"),
+            (3, "Please share. Read more or less of it.")]
+    got = {r["doc_id"]: r["text"] for r in passages.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: "Second own line here.\nNew\n", 3: rows[2][1]}
+
+
 def test_contamination(spark, docs):
     items = [(1, made_up(3, 90)), (2, "W12 é"), (3, None), (4, made_up(1, 300)[:300]), (2, "W12 é"), (None, made_up(2, 30)), (10, "w7")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
