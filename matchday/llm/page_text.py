@@ -11,6 +11,7 @@ contradiction of scores and ties.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
@@ -35,9 +36,13 @@ _ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr":
 
 _FURNITURE_TAGS = frozenset("nav footer aside form menu dialog button".split())
 _FURNITURE_NAMES = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?\w*|consent|notices?|alert|popup|modal|overlay|newsletter|subscri\w+|signup"
-    r"|side-?bar\w*|menu\w*|nav\w*|breadcrumbs?|masthead|(?:site|page|top)?-?header|(?:site|page)?-?footer|comments?\w*|repl(?:y|ies)|respond|disqus\w*"
-    r"|related|recommend\w*|shar(?:e|ing)|social\w*|log-?in|search\w*|widgets?|toolbar|paginat\w+|copyright|contentinfo|complementary)(?![a-z])")
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?\w*|consent|notices?|alert|popup|modal|overlay|newsletter|subscri\w+|signup|sidebar\w*|menu\w*|nav\w*"
+    r"|breadcrumbs?|masthead|header|footer|comments?\w*|repl(?:y|ies)|respond|disqus\w*|related|recommend\w*|shar(?:e|ing)|social\w*|login|search\w*|widgets?"
+    r"|toolbar|paginat\w+|copyright|contentinfo|complementary")
+# Parts of a name that leave open what the element is: site-header is furniture, entry-header and no-sidebar are not.
+_PLAIN_NAMES = re.compile(
+    r"\d*|site|page|top|bottom|left|right|main|global|primary|secondary|area|bar|box|block|list|item|items|links?|buttons?|icons?|form|section|container|wrap|wrapper"
+    r"|inner|outer|posts|articles|stories|media|thread|slot|unit|policy|id|js")
 _CONTENT_NAMES = re.compile(r"(?<![a-z])(?:main|article\w*|post|entry|content|story|text|body)(?![a-z])")
 _ATTRIBUTE = re.compile(r"""(?<![\w-])(class|id|role|hidden|style|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.IGNORECASE)
 
@@ -45,30 +50,43 @@ FURNITURE, ARTICLE, CONTENT = -4.0, 4.0, 1.5
 TIE_NEXT, TIE_PARENT = 0.3, 0.7
 
 
+def _is_furniture(names: str) -> bool:
+    """Whether one of the ``names`` as a whole, not just a part of it, is one of furniture."""
+    for name in names.replace("side-bar", "sidebar").replace("log-in", "login").split():
+        parts = re.split(r"[-_:]+", name)
+        known = [bool(_FURNITURE_NAMES.fullmatch(part)) for part in parts]
+        if any(known) and all(k or _PLAIN_NAMES.fullmatch(part) for k, part in zip(known, parts)):
+            return True
+    return False
+
+
 @lru_cache(maxsize=10_000)
-def _lean(name: str, attributes: str) -> float:
-    """How far an element's name and attributes speak for content; 0 if they say nothing."""
+def _lean(name: str, attributes: str) -> tuple[float, bool]:
+    """How far an element speaks for content, 0 if it says nothing, and whether only its class, id or role makes it furniture."""
     said = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _ATTRIBUTE.finditer(attributes)} if attributes else {}
     if "hidden" in said or said.get("aria-hidden") == "true" or "display:none" in said.get("style", "").replace(" ", ""):
-        return FURNITURE
+        return FURNITURE, False
     if name in ("article", "main"):
-        return ARTICLE
+        return ARTICLE, False
     if name in _FURNITURE_TAGS:
-        return FURNITURE
-    names = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", " ".join(said.get(k, "") for k in ("class", "id", "role")))
-    if _FURNITURE_NAMES.search(names):
-        return FURNITURE
-    return CONTENT if _CONTENT_NAMES.search(names) else 0.0
+        return FURNITURE, False
+    if name in ("html", "body"):  # their classes tell of the page's layout
+        return 0.0, False
+    names = " ".join(said.get(k, "") for k in ("class", "id", "role"))
+    if _is_furniture(names):
+        return FURNITURE, True
+    return (CONTENT if _CONTENT_NAMES.search(names) else 0.0), False
 
 
 class Block:
     """A run of text between block-level tags."""
 
-    __slots__ = ("parts", "linked", "lean", "name", "parent", "text")
+    __slots__ = ("parts", "linked", "lean", "name", "parent", "text", "within")
 
-    def __init__(self, lean: float, name: str, parent: int):
+    def __init__(self, lean: float, name: str, parent: int, within: int = 0):
         self.parts: list[str] = []
         self.linked, self.lean, self.name, self.parent, self.text = 0, lean, name, parent, ""
+        self.within = within  # number of the outermost element around it that its names make furniture
 
     def score(self) -> float:
         """Capacity from the content terminal, or to the boilerplate terminal if negative."""
@@ -88,10 +106,26 @@ class Block:
 
 
 def page_blocks(html: str) -> list[Block]:
-    """The non-empty text blocks of a page in page order."""
+    """The non-empty text blocks of a page in page order.
+
+    An element that holds most of the text, with no content outside, is a
+    wrapper of the page and no furniture, whatever its names.
+    """
+    wrappers: set[int] = set()
+    while True:
+        blocks, held = _blocks(html, wrappers), Counter()
+        for block in blocks:
+            held[block.within] += len(block.text)
+        wrapper = max(held, key=held.get, default=0)
+        if not wrapper or 2 * held[wrapper] <= held.total() or any(b.lean > 0 for b in blocks):
+            return blocks
+        wrappers.add(wrapper)
+
+
+def _blocks(html: str, wrappers: set[int]) -> list[Block]:
     blocks: list[Block] = []
-    # Open elements: name, lean, number of the element.
-    open_: list[tuple[str, float, int]] = [("", 0.0, 0)]
+    # Open elements: name, lean, number of the element, number of the outermost one that its names make furniture.
+    open_: list[tuple[str, float, int, int]] = [("", 0.0, 0, 0)]
     current, links, at, elements = Block(0.0, "", 0), 0, 0, 0
 
     def close() -> None:
@@ -104,7 +138,7 @@ def page_blocks(html: str) -> list[Block]:
         nonlocal current
         close()
         depth = next((i for i in range(len(open_) - 1, 0, -1) if open_[i][0] in _BLOCKS), 0)
-        current = Block(open_[-1][1], open_[depth][0], open_[max(depth - 1, 0)][2])
+        current = Block(open_[-1][1], open_[depth][0], open_[max(depth - 1, 0)][2], open_[-1][3])
 
     def add(text: str) -> None:
         if text:
@@ -145,11 +179,13 @@ def page_blocks(html: str) -> list[Block]:
                 links -= sum(e[0] == "a" for e in open_[depth:])
                 del open_[depth:]
         elements += 1
-        lean, outer = _lean(name, match[3]), open_[-1][1]
+        (lean, named), outer = _lean(name, match[3]), open_[-1][1]
+        if named and elements in wrappers:
+            lean, named = 0.0, False
         if name == "header" and outer <= 0:  # of the page, not of its article
             lean = FURNITURE
         # Names of classes don't make content of a part that is furniture.
-        open_.append((name, outer if lean == 0 or (lean == CONTENT and outer != 0) else lean, elements))
+        open_.append((name, outer if lean == 0 or (lean == CONTENT and outer != 0) else lean, elements, open_[-1][3] or named * elements))
         links += name == "a"
         if name in _BLOCKS:
             start_block()

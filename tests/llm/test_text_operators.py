@@ -253,6 +253,14 @@ def test_page_text(spark):
     assert got[1] == "Title & more\nFirst part with a link.\nBold\nSo." and got[2] == got[3] == ""
 
 
+def test_page_text_of_templates_with_telling_names():
+    text = "<p>The first paragraph of this page is long enough to be read as a text of its own.</p><p>And so is the second one, which ends the page.</p>"
+    plain = "The first paragraph of this page is long enough to be read as a text of its own.\nAnd so is the second one, which ends the page."
+    for start in ('<body class="no-sidebar">', '<body class="sidebar">', '<body><div class="has-header-image">', '<body><div class="search"><div class="widget">'):
+        assert page_text.main_text(f'<html>{start}{text}<div class="site-footer">All rights are with us, and this is a long line.</div>') == plain
+    assert page_text.main_text(f'<body><article><header class="entry-header"><h1>A title</h1></header>{text}</article>') == f"A title\n{plain}"
+
+
 def test_minimum_cut_is_minimal():
     rng = random.Random(4)
     for _ in range(200):
