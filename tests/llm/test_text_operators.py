@@ -240,6 +240,19 @@ def test_nearest_vectors(spark):
     assert neighbours.nearest_rows(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_view_widens_until_neighbours_are_found(spark):
+    vectors = np.random.default_rng(6).normal(size=(600, 8)).astype(np.float32)
+    graph = neighbours.neighbour_graph(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "node long, vector array<float>")).cache()
+    asked = graph.filter("node % 20 = 0").select(F.col("node").alias("query_id"), "vector", F.col("node").alias("start"))
+    true = neighbours.exact_nearest(graph, asked.collect(), 10)
+    for query, nodes in true.items():
+        assert nodes == set(np.argsort(((vectors.astype(float) - vectors[query]) ** 2).sum(axis=1))[1:11].tolist())
+    # Eight nodes in view can't hold ten neighbours.
+    view = neighbours.wide_view(graph, asked, 10, view=8)
+    found = neighbours.search(graph, asked, view).select("query_id", "near.node").collect()
+    assert view > 8 and sum(len(true[q] & set(nodes[:11])) for q, nodes in found) >= 0.93 * 300
+
+
 PAGE = """<html><head><title>No text</title></head><body><header>My site</header><div id="cookie-notice">We use cookies, and this notice is long enough to read.</div>
 <div class="wrap"><article><header><h1>Title &amp; more</h1></header><p>First   part with a <a href="x">link</a>.<p><b>Bold<br><p>So.</p></article>
 <div class="sidebar"><p>Something else that is long, with all the words that one may want to see in a text of its own.</p></div></div>
