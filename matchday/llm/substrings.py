@@ -282,8 +282,14 @@ def without_repeated_substrings(docs: DataFrame, length: int = LENGTH, batches:
 
 
 def document_substrings(spark: SparkSession, root: str) -> DataFrame:
-    """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` of every document."""
+    """``doc_id, n_bytes, n_removed, n_spans, kept_sha256, removed, kept_text`` of every document.
+
+    ``n_bytes`` is the length of the whole text. What went is in ``removed``, as
+    byte offsets, and what is left in ``kept_text``; a character cut in half
+    shows there as a replacement mark.
+    """
     cleaned = without_repeated_substrings(read_table(spark, root, "documents"))
     gone = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-    return cleaned.select("doc_id", "kept", gone.alias("n_removed"), F.size("removed").cast("long").alias("n_spans")).select(
-        "doc_id", (F.octet_length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return cleaned.select("doc_id", "kept", "removed", gone.alias("n_removed"), F.size("removed").cast("long").alias("n_spans")).select(
+        "doc_id", (F.octet_length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+        "removed", F.expr("make_valid_utf8(cast(kept AS string))").alias("kept_text"))
