@@ -46,7 +46,7 @@ def lines(text: str, parts: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return list(zip([0, *ends], ends))
 
 
-def unit_digests(text: str | None) -> tuple[list[int], np.ndarray]:
+def unit_digests(text: str | None) -> tuple[list[int], list[bytes]]:
     """Places and digests of the text's lines, and of its units that are long enough to compare."""
     places, digests = [], []
     parts = units(text) if text else []
@@ -54,12 +54,12 @@ def unit_digests(text: str | None) -> tuple[list[int], np.ndarray]:
     for place, own in enumerate(words):
         if len(own) >= UNIT_WORDS:
             places.append(place)
-            digests.append(xxhash.xxh3_64_intdigest(" ".join(own)))
+            digests.append(xxhash.xxh3_128_digest(" ".join(own)))
     for line, (first, end) in enumerate(lines(text, parts) if text else []):
         if own := " ".join(word for unit in words[first:end] for word in unit):
             places.append(LINES + line)
-            digests.append(xxhash.xxh3_64_intdigest(own, seed=1))
-    return places, np.array(digests, np.uint64).view(np.int64)
+            digests.append(xxhash.xxh3_128_digest(own, seed=1))
+    return places, digests
 
 
 def cut(text: str, repeated: set[int], passage_words: int) -> tuple[str, list[tuple[int, int]]]:
@@ -102,7 +102,9 @@ def without_repeats(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Data
     text. Every row is returned, in the end with an empty text; null texts
     stay null. Rows that share a ``doc_id`` are copies of one document, and
     keep what they share with each other only; rows without ``doc_id`` are
-    left as they are. A column named ``removed`` is replaced, others stay.
+    left as they are. A column named ``removed`` is replaced, others stay. An
+    empty table gives no rows. A short line that occurs earlier anywhere, such as
+    a one-word line, goes too, so many texts lose a few characters.
     """
 
     def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -111,7 +113,7 @@ def without_repeats(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Data
             offsets = np.cumsum([0, *(len(places) for places, _ in found)]).astype(np.int32)
             flat = pa.StructArray.from_arrays([
                 pa.array(np.concatenate([np.array(places, np.int32) for places, _ in found])),
-                pa.array(np.concatenate([digests for _, digests in found]))], names=["place", "digest"])
+                pa.array([digest for _, digests in found for digest in digests], pa.binary())], names=["place", "digest"])
             yield pa.ListArray.from_arrays(offsets, flat)
 
     def remove(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -123,14 +125,15 @@ def without_repeats(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Data
                 pa.array([text for text, _ in made], pa.string()),
                 pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))], names=["text", "removed"])
 
-    digests = F.arrow_udf(digest, "array<struct<place:int,digest:long>>")
+    digests = F.arrow_udf(digest, "array<struct<place:int,digest:binary>>")
     found = docs.filter("doc_id is not null").select("doc_id", F.explode(digests("text")).alias("unit")).select("doc_id", "unit.*")
     first = found.groupBy("digest").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("times"))
     later = found.join(first.filter("times > 1").select("digest", "first"), "digest").filter(F.struct("doc_id", "place") > F.col("first"))
-    places = later.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("place").alias("_places"))
-    cleaned = docs.join(places, docs["doc_id"] == places["_id"], "left").withColumn(
-        "_cut", F.arrow_udf(remove, "text string, removed array<struct<start:int,end:int>>")("text", "_places"))
-    return cleaned.withColumns({"text": F.col("_cut.text"), "removed": F.col("_cut.removed")}).drop("_id", "_places", "_cut")
+    places = later.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    cut_ = F.arrow_udf(remove, "text string, removed array<struct<start:int,end:int>>")("doc.text", "places")
+    cleaned = docs.select("doc_id", F.struct("*").alias("doc")).join(places, "doc_id", "left").select("doc", cut_.alias("cut"))
+    kept = [F.col("cut.text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns if c != "removed"]
+    return cleaned.select(*kept, "cut.removed")
 
 
 def document_passages(spark: SparkSession, root: str) -> DataFrame:

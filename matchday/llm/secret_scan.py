@@ -110,13 +110,15 @@ def masked(text: str, spans: list[tuple[int, int, int, int]]) -> str:
 
 
 def scan_texts(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, margin: float = MARGIN) -> DataFrame:
-    """``docs`` with ``secrets`` (spans in code points) and ``masked_text``.
+    """``doc, secrets, masked_text`` of every row of ``docs``.
 
-    ``secrets`` is ordered by start, then kind (:data:`KINDS`); ``value`` is
+    ``doc`` is the whole row, so no column of it can clash. ``secrets`` holds spans
+    in code points and is ordered by start, then kind (:data:`KINDS`); ``value`` is
     where the secret itself begins. The models are trained from about
-    ``sample_docs`` documents, chosen by a hash of ``doc_id``. Columns of these
-    names are replaced, all others stay. A null text has no secrets and stays
-    null; without any labelled secret, evenly random strings are looked for.
+    ``sample_docs`` documents, chosen by a hash of ``doc_id``. A null text
+    has no secrets and stays null; repeated rows give equal results, and an empty
+    table gives no rows. Without any labelled secret, evenly random strings are
+    looked for.
     """
     texts = [r[0] for r in hash_sample(docs.select("doc_id", "text"), "doc_id", sample_docs).select("text").filter("text is not null").toLocalIterator()]
     ratios = train(texts)
@@ -131,17 +133,16 @@ def scan_texts(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, margin: float =
                 pa.array([masked(text, spans) if spans else text for text, spans in zip(texts, found)], pa.string()),
             ], names=["secrets", "masked_text"])
 
-    scanned = docs.withColumn("_scan", F.arrow_udf(run, f"secrets {SPANS}, masked_text string")("text"))
-    return scanned.withColumns({"secrets": F.col("_scan.secrets"), "masked_text": F.col("_scan.masked_text")}).drop("_scan")
+    scanned = docs.select(F.struct("*").alias("doc")).select("doc", F.arrow_udf(run, f"secrets {SPANS}, masked_text string")("doc.text").alias("scan"))
+    return scanned.select("doc", "scan.secrets", "scan.masked_text")
 
 
 def with_masked_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with every secret in ``text`` masked and ``n_chars`` brought up to date; no document goes."""
-    columns = docs.columns
-    scanned = scan_texts(docs).withColumn("text", F.col("masked_text"))
-    if "n_chars" in columns:
-        scanned = scanned.withColumn("n_chars", F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(dict(docs.dtypes)["n_chars"]))
-    return scanned.select(*columns)
+    changed = {"text": F.col("masked_text")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.when(F.size("secrets") > 0, F.length("masked_text")).otherwise(F.col("doc.n_chars")).cast(docs.schema["n_chars"].dataType)
+    return scan_texts(docs).select(*[changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def secret_report(docs: DataFrame) -> DataFrame:
@@ -155,7 +156,7 @@ def secret_report(docs: DataFrame) -> DataFrame:
         return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
 
     return scan_texts(docs.select("doc_id", "text")).select(
-        "doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
+        "doc.doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
         F.sha2(listed(F.filter("secrets", lambda s: s["kind"] < 3)), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
 
 

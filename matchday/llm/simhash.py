@@ -163,8 +163,8 @@ def one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: i
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key.alias("key")).alias("place")
     marked = Scratch(docs.sparkSession).store(fingerprints(docs.select(place, "text"), shingle_words, "place"), "fingerprints")
     rooted = with_roots(marked.groupBy("fingerprint").agg(F.min("place").alias("first")), radius)
-    kept = rooted.groupBy("root").agg(F.min("first").alias("first")).select(F.col("first.key").alias("_key"))
-    return docs.withColumn("_key", key).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    kept = rooted.groupBy("root").agg(F.min("first").alias("first")).select("first.key")
+    return docs.select(key.alias("key"), F.struct("*").alias("doc")).join(kept, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
