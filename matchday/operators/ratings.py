@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchday.functions.poisson import scoring_rate, with_power_rating
-from matchday.operators.matches import newest_per_key
 
 WEEK = 604800
 
@@ -142,51 +141,57 @@ def with_expected_goals(df: DataFrame, floor: float | None) -> DataFrame:
     return df.withColumn("home_exp", home).withColumn("away_exp", away)
 
 
+def _presence(rows: DataFrame, places: DataFrame, on: str, name: str, alias: str) -> DataFrame:
+    """For each ``name`` the runs of neighbouring versions that hold it, as first and last place."""
+    keys = ["team_type", "league_type", alias]
+    known = rows.select(F.col("_TYPE").alias(on), F.col("_DATE_UNIX").alias("version"), F.col(name).alias(alias)).join(places, [on, "version"])
+    run = F.col("place") - F.row_number().over(Window.partitionBy(*keys).orderBy("place"))
+    return known.withColumn("run", run).groupBy(*keys, "run").agg(F.min("place").alias("first"), F.max("place").alias("last")).groupBy(*keys).agg(
+        F.collect_list(F.struct("first", "last")).alias(f"{alias}_runs"))
+
+
 def as_of_ratings(events: DataFrame, ratings: DataFrame, divisions: DataFrame, strict: bool) -> DataFrame:
     """Newest rating version before (``strict``) or at an event that holds
     both teams and the division.
 
-    ``events`` carries ``id``, ``t`` (epoch seconds), ``team_type``,
-    ``league_type``, ``division``, ``home_sid`` and ``away_sid``. Each event is
-    first tried against the newest version of its type before ``t``, found by
-    scanning that type's short version list in the row; only events whose
-    teams or division are missing from it take the range join over older
-    versions, so the join never grows as events times versions.
+    ``events`` carries ``id`` (of any type), ``t`` (epoch seconds), ``team_type``,
+    ``league_type``, ``division``, ``home_sid`` and ``away_sid``. Each team and
+    division has a short list of runs of versions that hold it. The newest common
+    version is the newest one before the event or the end of one of these runs, so
+    an event meets each list once, never all versions.
     """
-    r = unique_ratings(ratings).select("_TYPE", "_DATE_UNIX", "id", "offence", "defence")
-    d = unique_divisions(divisions).select("_TYPE", "_DATE_UNIX", "division", "avg_goal", "home_adv")
-    versions = r.groupBy(F.col("_TYPE").alias("team_type")).agg(F.array_sort(F.collect_set("_DATE_UNIX")).alias("_versions"))
+    r, d = unique_ratings(ratings), unique_divisions(divisions)
+    versions = r.select("_TYPE", F.col("_DATE_UNIX").alias("version")).distinct()
+    of_teams, of_leagues = (versions.withColumnRenamed("_TYPE", name) for name in ("team_type", "league_type"))
+    order = Window.partitionBy("team_type", "league_type").orderBy("version")
+    places = of_teams.join(of_leagues, "version").withColumn("place", F.row_number().over(order))
+    lists = places.groupBy("team_type", "league_type").agg(F.array_sort(F.collect_list("version")).alias("versions"))
+    runs = ["home_sid_runs", "away_sid_runs", "division_runs"]
+
+    before = F.size(F.filter("versions", lambda v: v < F.col("t") if strict else v <= F.col("t")))
+    ends = F.flatten(F.array(*[F.transform(c, lambda run: run["last"]) for c in runs]))
+
+    def held(place: Column, c: str) -> Column:
+        return F.exists(c, lambda run: (run["first"] <= place) & (place <= run["last"]))
+
+    newest = F.array_max(F.filter(F.array_append(ends, F.col("before")), lambda p: (p <= F.col("before")) & held(p, runs[0]) & held(p, runs[1]) & held(p, runs[2])))
+    placed = (
+        events.join(lists, ["team_type", "league_type"])
+        .join(_presence(r, places, "team_type", "id", "home_sid"), ["team_type", "league_type", "home_sid"])
+        .join(_presence(r, places, "team_type", "id", "away_sid"), ["team_type", "league_type", "away_sid"])
+        .join(_presence(d, places, "league_type", "division", "division"), ["team_type", "league_type", "division"])
+        .withColumn("before", before).withColumn("newest", newest).filter("newest is not null")
+        .select("id", "team_type", "league_type", "home_sid", "away_sid", "division", F.element_at("versions", F.col("newest")).alias("version"))
+    )
 
-    def before(v: Column, t: Column) -> Column:
-        return v < t if strict else v <= t
+    def side(name: str) -> DataFrame:
+        return r.select(F.col("_TYPE").alias("team_type"), F.col("_DATE_UNIX").alias("version"), F.col("id").alias(f"{name}_sid"),
+                        F.col("offence").alias(f"{name}_offence"), F.col("defence").alias(f"{name}_defence"))
 
-    home = r.select(
-        F.col("_TYPE").alias("team_type"), F.col("_DATE_UNIX").alias("version"), F.col("id").alias("home_sid"),
-        F.col("offence").alias("home_offence"), F.col("defence").alias("home_defence"),
-    )
-    away = r.select(
-        F.col("_TYPE").alias("team_type"), F.col("_DATE_UNIX").alias("version"), F.col("id").alias("away_sid"),
-        F.col("offence").alias("away_offence"), F.col("defence").alias("away_defence"),
-    )
     div = d.select(F.col("_TYPE").alias("league_type"), F.col("_DATE_UNIX").alias("version"), "division", "avg_goal", "home_adv")
-    cols = ["id", "version", "home_offence", "home_defence", "away_offence", "away_defence", "avg_goal", "home_adv"]
-
-    ev = events.join(versions, "team_type").withColumn(
-        "version", F.array_max(F.filter("_versions", lambda v: before(v, F.col("t"))))
-    ).drop("_versions")
-    first = (
-        ev.join(home, ["team_type", "version", "home_sid"])
-        .join(away, ["team_type", "version", "away_sid"])
-        .join(div, ["league_type", "version", "division"])
-        .select(*cols)
-    )
-    # An event before every version of its type can match none of them.
-    rest = ev.filter(F.col("version").isNotNull()).drop("version").join(first.select("id"), "id", "left_anti")
-    older = (
-        rest.join(home, ["team_type", "home_sid"])
-        .filter(before(F.col("version"), F.col("t")))
-        .join(away, ["team_type", "version", "away_sid"])
+    return (
+        placed.join(side("home"), ["team_type", "version", "home_sid"])
+        .join(side("away"), ["team_type", "version", "away_sid"])
         .join(div, ["league_type", "version", "division"])
+        .select("id", "version", "home_offence", "home_defence", "away_offence", "away_defence", "avg_goal", "home_adv")
     )
-    fallback = newest_per_key(older, ["id"], [F.col("version").desc()]).select(*cols)
-    return first.unionByName(fallback)

@@ -52,8 +52,8 @@ def league_by_code(leagues: DataFrame) -> DataFrame:
     )
 
 
-def odds_fixtures(f: Feeds) -> DataFrame:
-    """Newest capture of each odds match with both sides' and the league's keys.
+def odds_fixtures(f: Feeds, captures: DataFrame | None = None) -> DataFrame:
+    """Newest capture of each odds match, or each of ``captures``, with both sides' and the league's keys.
 
     Columns: ``id``, ``t`` (capture epoch), ``h``, the team rating keys,
     types and rated flags, and the league's type and division.
@@ -71,7 +71,7 @@ def odds_fixtures(f: Feeds) -> DataFrame:
         F.col("hkjc_id").alias("_aid"), F.col("solver_id").alias("away_sid"), F.col("type").alias("away_type"),
         F.col("footystats_id").alias("away_footystats_id"),
     )
-    cap = newest_captures(f).select(
+    cap = (newest_captures(f) if captures is None else captures).select(
         "id",
         F.unix_seconds("_TIMESTAMP").alias("t"),
         odds.home_advantage(F.col("venue")).alias("h"),
