@@ -243,10 +243,26 @@ def scheduled_ties(matches: DataFrame, keys: list[str]) -> DataFrame:
         F.when(same_host, second["away_goals"]).otherwise(second["home_goals"]).alias("b2"))
 
 
-def tie_winners(ties: DataFrame, keys: list[str], seed: int) -> DataFrame:
-    """Winner of each tie over one or two legs.
+def _with_lead(df: DataFrame, name: str, rate_a: Column, rate_b: Column, ahead: Column) -> DataFrame:
+    """Add the chances that a side ``ahead`` by some goals ends in front (``name_win``) or level (``name_draw``)."""
 
-    ``ties`` has ``keys, trial, team_a, team_b, legs`` and the four rates
+    def below(sums: Column, goals: Column) -> Column:
+        return F.when(goals < 0, 0.0).otherwise(F.coalesce(F.get(sums, goals), F.lit(1.0)))
+
+    def total(until: int) -> Column:
+        """Chance that the other side scores at most what leaves this one ``until`` goals in front."""
+        a, b, ahead_ = F.col(f"_{name}")["a"], F.col(f"_{name}")["b"], F.col(f"_{name}")["ahead"]
+        goals = F.sequence(F.lit(0), F.size(a) - 1)
+        return F.aggregate(goals, F.lit(0.0), lambda sum_, i: sum_ + (below(a, i) - below(a, i - 1)) * below(b, i + ahead_ - until))
+
+    known = F.struct(poisson_cdf(rate_a).alias("a"), poisson_cdf(rate_b).alias("b"), ahead.alias("ahead"))
+    return df.withColumn(f"_{name}", known).withColumn(f"{name}_win", total(1)).withColumn(f"{name}_draw", total(0) - F.col(f"{name}_win")).drop(f"_{name}")
+
+
+def tie_chances(pairings: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys, team_a, team_b, p``: the chance that ``team_a`` wins each pairing, over one or two legs.
+
+    ``pairings`` has ``keys, team_a, team_b, legs`` and the four rates
     ``a_home_rate, b_away_rate`` (``team_a`` at home) and ``b_home_rate,
     a_away_rate`` (``team_b`` at home). Leg one is hosted by ``team_a``,
     leg two by ``team_b``. ``a1, b1, a2, b2`` hold the goals of legs already
@@ -257,28 +273,39 @@ def tie_winners(ties: DataFrame, keys: list[str], seed: int) -> DataFrame:
     is over, its score includes extra time, so the coin decides at once. A
     team without an opponent (null ``team_b``) goes on.
     """
-    key = [F.lit(seed), *[F.col(k) for k in keys], F.col("trial"), F.col("team_a"), F.col("team_b")]
-    two = F.col("legs") == 2
-
-    def goals(rate: Column, phase: int) -> Column:
-        return draw(poisson_cdf(F.greatest(rate, F.lit(RATE_FLOOR))), uniform(*key, F.lit(phase)))
-
-    def total(first: str, first_rate: str, second: str, second_rate: str, phase: int) -> Column:
-        leg_two = F.when(two, F.coalesce(F.col(second), goals(F.col(second_rate), phase + 10))).otherwise(0)
-        return F.coalesce(F.col(first), goals(F.col(first_rate), phase)) + leg_two
-
-    scored = ties.withColumn("_ta", total("a1", "a_home_rate", "a2", "a_away_rate", 11)).withColumn(
-        "_tb", total("b1", "b_away_rate", "b2", "b_home_rate", 12))
-    extra = (F.col("_ta") == F.col("_tb")) & F.when(two, F.col("a2")).otherwise(F.col("a1")).isNull()
-    extra_a = goals(F.when(two, F.col("a_away_rate")).otherwise(F.col("a_home_rate")) / 3, 31)
-    extra_b = goals(F.when(two, F.col("b_home_rate")).otherwise(F.col("b_away_rate")) / 3, 32)
-    final = scored.withColumn("goals_a", F.col("_ta") + F.when(extra, extra_a).otherwise(0)).withColumn(
-        "goals_b", F.col("_tb") + F.when(extra, extra_b).otherwise(0))
-    coin = uniform(*key, F.lit(41)) < 0.5
-    a_wins = F.col("team_b").isNull() | (F.col("goals_a") > F.col("goals_b")) | ((F.col("goals_a") == F.col("goals_b")) & coin)
-    return final.select(
-        *keys, "trial", "team_a", "team_b", "goals_a", "goals_b",
-        F.coalesce("known_winner", F.when(a_wins, F.col("team_a")).otherwise(F.col("team_b"))).alias("winner"))
+    two, zero = F.col("legs") == 2, F.lit(0.0)
+
+    def left(first: str, first_rate: str, second: str, second_rate: str) -> Column:
+        def one(goals: str, rate: str) -> Column:
+            return F.when(F.col(goals).isNull(), F.greatest(F.col(rate), F.lit(RATE_FLOOR))).otherwise(zero)
+
+        return one(first, first_rate) + F.when(two, one(second, second_rate)).otherwise(zero)
+
+    def scored(first: str, second: str) -> Column:
+        return F.coalesce(first, F.lit(0)) + F.when(two, F.coalesce(second, F.lit(0))).otherwise(0)
+
+    def extra(last: str, only: str) -> Column:
+        return F.greatest(F.when(two, F.col(last)).otherwise(F.col(only)) / 3, F.lit(RATE_FLOOR))
+
+    legs = _with_lead(pairings, "legs", left("a1", "a_home_rate", "a2", "a_away_rate"), left("b1", "b_away_rate", "b2", "b_home_rate"), scored("a1", "a2") - scored("b1", "b2"))
+    both = _with_lead(legs, "extra", extra("a_away_rate", "a_home_rate"), extra("b_home_rate", "b_away_rate"), F.lit(0))
+    over = F.when(two, F.col("a2")).otherwise(F.col("a1")).isNotNull()
+    level = F.when(over, 0.5).otherwise(F.col("extra_win") + F.col("extra_draw") / 2)
+    played = F.col("legs_win") + F.col("legs_draw") * level
+    known = F.when(F.col("team_b").isNull(), 1.0).when(F.col("known_winner").isNotNull(), (F.col("known_winner") == F.col("team_a")).cast("double"))
+    return both.select(*keys, "team_a", "team_b", F.coalesce(known, played).alias("p"))
+
+
+def tie_winners(ties: DataFrame, chances: DataFrame, keys: list[str], seed: int) -> DataFrame:
+    """``keys, trial, team_a, team_b, p, winner`` of each tie (``keys, trial, team_a, team_b``).
+
+    All trials share the ``chances`` of a pairing, see :func:`tie_chances`. A tie
+    without an opponent needs none.
+    """
+    drawn = uniform(F.lit(seed), *[F.col(k) for k in keys], F.col("trial"), F.col("team_a"), F.col("team_b"))
+    a_wins = F.col("team_b").isNull() | (drawn < F.col("p"))
+    return ties.join(chances, [*keys, "team_a", "team_b"], "left").select(
+        *keys, "trial", "team_a", "team_b", F.coalesce("p", F.lit(1.0)).alias("p"), F.when(a_wins, F.col("team_a")).otherwise(F.col("team_b")).alias("winner"))
 
 
 def round_name_key(name: Column) -> Column:

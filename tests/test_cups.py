@@ -1,6 +1,7 @@
 """Cup forecasts: format documents, ties with played legs, and whole cups on landed tables."""
 
 import json
+import math
 import os
 
 import pytest
@@ -51,11 +52,32 @@ def test_played_legs_decide_a_tie(spark):
             ("ten behind", trial, 1, 2, 2, 0, 30, None, None, None, *rates),
             ("no opponent", trial, 1, None, 2, None, None, None, None, None, 1.4, None, None, 1.1),
         ]
-    won = simulation.tie_winners(spark.createDataFrame(rows, schema), ["competition"], 3)
+    ties = spark.createDataFrame(rows, schema)
+    chances = simulation.tie_chances(ties.drop("trial").distinct(), ["competition"])
+    won = simulation.tie_winners(ties.select("competition", "trial", "team_a", "team_b"), chances, ["competition"], 3)
     share = {r[0]: r[1] for r in won.groupBy("competition").agg(F.avg((F.col("winner") == 1).cast("double"))).collect()}
     assert (share["two legs"], share["penalties seen later"], share["ten behind"], share["no opponent"]) == (1, 0, 0, 1)
     assert 0.3 < share["penalties unseen"] < 0.7
-    assert won.filter("competition = 'penalties unseen' and (goals_a <> 1 or goals_b <> 1)").isEmpty()
+    assert won.filter("competition = 'penalties unseen' and p <> 0.5").isEmpty()
+
+
+def test_chances_of_a_pairing_equal_sums_over_scores(spark):
+    schema = ("competition string, team_a long, team_b long, legs int, a1 long, b1 long, a2 long, b2 long, known_winner long, "
+              "a_home_rate double, b_away_rate double, b_home_rate double, a_away_rate double")
+    rows = [("one leg", 1, 2, 1, None, None, None, None, None, 1.7, 0.9, 1.3, 1.1), ("two legs", 1, 2, 2, None, None, None, None, None, 1.7, 0.9, 1.3, 1.1),
+            ("one behind", 1, 2, 2, 0, 1, None, None, None, 1.7, 0.9, 1.3, 1.1)]
+    found = {r["competition"]: r["p"] for r in simulation.tie_chances(spark.createDataFrame(rows, schema), ["competition"]).collect()}
+
+    def lead(a, b, ahead=0):
+        chance = [[math.exp(-a - b) * a**i * b**j / math.factorial(i) / math.factorial(j) for j in range(40)] for i in range(40)]
+        return [sum(chance[i][j] for i in range(40) for j in range(40) if sign(i + ahead - j)) for sign in (lambda d: d > 0, lambda d: d == 0)]
+
+    def p(legs, extra):
+        return legs[0] + legs[1] * (extra[0] + extra[1] / 2)
+
+    assert found["one leg"] == pytest.approx(p(lead(1.7, 0.9), lead(1.7 / 3, 0.3)))
+    assert found["two legs"] == pytest.approx(p(lead(1.7 + 1.1, 0.9 + 1.3), lead(1.1 / 3, 1.3 / 3)))
+    assert found["one behind"] == pytest.approx(p(lead(1.1, 1.3, -1), lead(1.1 / 3, 1.3 / 3)))
 
 
 def test_draws_follow_the_rate(spark):
