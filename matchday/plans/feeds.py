@@ -168,9 +168,7 @@ def pivot_odds(spark: SparkSession, root: str) -> DataFrame:
 def clean_odds(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Flat odds table, stored under ``target`` in full replacement."""
     f = common.feeds(spark, root)
-    out = f"{target or work_dir(spark, 'clean_odds')}/clean_odds"
-    replace_table(common.clean_odds(f), out)
-    return spark.read.parquet(out)
+    return replace_table(common.clean_odds(f), f"{target or work_dir(spark, 'clean_odds')}/clean_odds")
 
 
 def latest_odds(spark: SparkSession, root: str) -> DataFrame:

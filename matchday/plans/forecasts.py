@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchday.operators import entities, ratings, simulation
 from matchday.plans import common
-from matchday.session import work_dir
-from matchday.sources.sinks import write_snapshot
+from matchday.session import path_exists, work_dir
+from matchday.sources.sinks import newest_published, publish_snapshot
 
 TRIALS = 10000
 SEED = 20261130
 COMP = ["competition"]
+VERSION = "_DATE_UNIX"
 
 # Places at stake, as named in the zone table of each competition.
 ZONES = ["title", "continental", "relegation"]
@@ -169,24 +168,30 @@ def _checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def league_forecast(spark: SparkSession, root: str, trials: int = TRIALS, seed: int = SEED) -> DataFrame:
+FORECAST = ["competition", "team_id", "position", "p", "wins", "draws", "losses", "scored", "conceded", "points"]
+
+
+def league_forecast(spark: SparkSession, root: str, trials: int = TRIALS, seed: int = SEED, target: str | None = None) -> DataFrame:
     """Position probabilities and expected final table of each simulated league.
 
-    Rows are written under competition and rating version, replacing that
-    version only.
+    Rows are stored under ``target`` by competition and rating version, replacing
+    that version only. Boards read the newest version that is complete.
     """
     f = common.feeds(spark, root)
     ranked = _checkpointed(spark, _league_trials(f, trials, seed, COMP))
     pos = simulation.position_distribution(ranked, COMP, trials)
-    exp = simulation.expected_table(ranked, COMP)
-    out = pos.join(exp, [*COMP, "team_id"]).select(
-        "competition", "team_id", "position", "p", "wins", "draws", "losses", "scored", "conceded", "points"
-    )
-    path = os.path.join(work_dir(spark, "league_forecast"), "forecasts")
-    write_snapshot(out.withColumn("_DATE_UNIX", F.lit(rating_version(f))), path, ["competition", "_DATE_UNIX"])
-    return spark.read.parquet(path).select(
-        "competition", "team_id", "position", "p", "wins", "draws", "losses", "scored", "conceded", "points"
-    )
+    out = pos.join(simulation.expected_table(ranked, COMP), [*COMP, "team_id"]).select(*FORECAST)
+    version, path = rating_version(f), f"{target or work_dir(spark, 'league_forecast')}/leagues"
+    publish_snapshot(out.withColumn(VERSION, F.lit(version)), path, COMP, VERSION)
+    return spark.read.parquet(f"{path}/rows").filter(F.col(VERSION) == version).select(*FORECAST)
+
+
+def stored_league_forecast(spark: SparkSession, root: str, trials: int, seed: int, target: str | None) -> DataFrame:
+    """The newest complete forecast of each league under ``target``; one is made first if there is none."""
+    store = target or work_dir(spark, "league_forecast")
+    if not path_exists(spark, f"{store}/leagues/published"):
+        league_forecast(spark, root, trials, seed, store)
+    return newest_published(spark, f"{store}/leagues", COMP, VERSION)
 
 
 def position_distribution(spark: SparkSession, root: str, trials: int = TRIALS, seed: int = SEED) -> DataFrame:
@@ -219,13 +224,15 @@ def _team_ratings(f) -> DataFrame:
     )
 
 
-def league_outlook(spark: SparkSession, root: str, trials: int = TRIALS, seed: int = SEED) -> DataFrame:
-    """Latest league forecast with rating, expected points, goal difference and zones."""
+def league_outlook(spark: SparkSession, root: str, trials: int = TRIALS, seed: int = SEED, target: str | None = None) -> DataFrame:
+    """Latest league forecast with rating, expected points, goal difference and zones.
+
+    It is read from ``target``, where :func:`league_forecast` stores it.
+    """
     f = common.feeds(spark, root)
-    ranked = _league_trials(f, trials, seed, COMP)
-    pos = simulation.position_distribution(ranked, COMP, trials)
-    exp = simulation.expected_table(ranked, COMP)
-    zones = simulation.zone_probabilities(pos, zone_places(f), COMP, ZONES)
+    stored = stored_league_forecast(spark, root, trials, seed, target)
+    exp = stored.select("competition", "team_id", "scored", "conceded", "points").distinct()
+    zones = simulation.zone_probabilities(stored, zone_places(f), COMP, ZONES)
     board = exp.join(zones, [*COMP, "team_id"], "left").join(_team_ratings(f), "team_id", "left")
     return board.select(
         "competition", "team_id", "name",
@@ -235,24 +242,6 @@ def league_outlook(spark: SparkSession, root: str, trials: int = TRIALS, seed: i
     ).orderBy("competition", F.col("points").desc(), "team_id")
 
 
-def forecast_records(spark: SparkSession, root: str, trials: int = TRIALS, seed: int = SEED) -> DataFrame:
-    """One nested record per team, competition and version: positions as a map
-    ``_1``, ``_2``, ... of probabilities, and the expected table."""
-    f = common.feeds(spark, root)
-    ranked = _league_trials(f, trials, seed, COMP)
-    pos = simulation.position_distribution(ranked, COMP, trials)
-    exp = simulation.expected_table(ranked, COMP)
-    packed = pos.groupBy("competition", "team_id").agg(
-        F.map_from_entries(F.collect_list(F.struct(F.concat(F.lit("_"), F.col("position").cast("string")), F.col("p")))).alias(
-            "positions"
-        )
-    )
-    return packed.join(exp, ["competition", "team_id"]).select(
-        "competition", F.lit(rating_version(f)).alias("version"), F.col("team_id").alias("team"), F.lit(None).cast("string").alias("group"), "positions",
-        F.struct("wins", "draws", "losses", "scored", "conceded", F.lit(0.0).alias("correction")).alias("table"),
-    ).withColumn("record", F.to_json(F.struct("team", "group", "positions", "table")))
-
-
 # Reference SQL (DuckDB dialect) for two legs, used by the tests.
 ROUND_ROBIN_SQL = """
 WITH g AS (

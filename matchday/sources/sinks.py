@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchday.session import path_exists
@@ -56,6 +56,46 @@ def merge_snapshot(
     return spark.read.schema(df.schema).parquet(path)
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Materialise a query, replacing the previous contents in full."""
-    df.write.mode("overwrite").parquet(path)
+def _turns(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """Number and folder of every replacement of a table so far, oldest first."""
+    if not path_exists(spark, f"{path}/current"):
+        return []
+    where = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/current")
+    names = [status.getPath().getName() for status in where.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(where)]
+    return sorted((int(number), folder) for number, _, folder in (name.partition("-") for name in names) if number.isdigit())
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` as the whole table at ``path`` and return it as stored.
+
+    Two folders take turns: the new rows go to the one that isn't current, and an
+    empty file then makes it the current one. A run that fails before that leaves
+    the table as it was, and readers never meet a half-written one. A table being
+    read may be replaced once, not twice.
+    """
+    spark = df.sparkSession
+    turns = _turns(spark, path)
+    number, last = turns[-1] if turns else (0, "b")
+    folder = "a" if last == "b" else "b"
+    df.write.mode("overwrite").parquet(f"{path}/{folder}")
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/current/{number + 1}-{folder}")
+    if not mark.getFileSystem(spark._jsc.hadoopConfiguration()).createNewFile(mark):
+        raise RuntimeError(f"another run has replaced {path} in the meantime")
+    return stored_table(spark, path)
+
+
+def stored_table(spark: SparkSession, path: str) -> DataFrame:
+    """The table that :func:`replace_table` last stored at ``path``."""
+    return spark.read.parquet(f"{path}/{_turns(spark, path)[-1][1]}")
+
+
+def publish_snapshot(df: DataFrame, path: str, keys: list[str], version: str) -> None:
+    """Write ``df`` as :func:`write_snapshot` does, by ``keys`` and ``version``, and list it as published once it is complete."""
+    write_snapshot(df, f"{path}/rows", [*keys, version])
+    write_snapshot(df.select(*keys, version).distinct().withColumn("published", F.lit(True)), f"{path}/published", [*keys, version])
+
+
+def newest_published(spark: SparkSession, path: str, keys: list[str], version: str) -> DataFrame:
+    """The rows of each key's newest published version."""
+    newest = spark.read.parquet(f"{path}/published").groupBy(*keys).agg(F.max(version).alias(version))
+    return spark.read.parquet(f"{path}/rows").join(newest, [*keys, version], "left_semi")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchday.operators import simulation
 from matchday.plans import feeds, forecasts
-from matchday.sources import landing, schemas
+from matchday.sources import landing, schemas, sinks
 from matchday.sources.tables import stream_source
 from matchday.streaming.adjusted_goals import read_adjusted, start_adjusted_goals_stream
 
@@ -92,3 +92,24 @@ def test_local_kick_off(spark, tmp_path, zone):
         assert feeds.local_time_labels(spark, str(tmp_path)).first()["kick_off"] == "2026-11-30 08:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_replaced_table_survives_a_failed_run(spark, tmp_path):
+    path = str(tmp_path / "table")
+    assert [row["n"] for row in sinks.replace_table(spark.range(1).select(F.lit(1).alias("n")), path).collect()] == [1]
+    with pytest.raises(Exception):
+        sinks.replace_table(spark.range(1).select(F.raise_error(F.lit("broken for the test")).cast("int").alias("n")), path)
+    assert [row["n"] for row in sinks.stored_table(spark, path).collect()] == [1]
+    # The new rows may come from the old ones.
+    for n in (2, 3, 4):
+        assert sinks.replace_table(sinks.stored_table(spark, path).select((F.col("n") + 1).alias("n")), path).first()["n"] == n
+    assert sorted(p.name for p in (tmp_path / "table").iterdir() if p.is_dir()) == ["a", "b", "current"]
+
+
+def test_boards_read_the_newest_complete_version(spark, tmp_path):
+    path, schema = str(tmp_path / "store"), "competition string, p double, _DATE_UNIX long"
+    for rows in ([("A", 0.1, 1), ("B", 0.2, 1)], [("A", 0.3, 2)], [("A", 0.4, 1)]):
+        sinks.publish_snapshot(spark.createDataFrame(rows, schema), path, ["competition"], "_DATE_UNIX")
+    # A version whose writing broke off was never published.
+    sinks.write_snapshot(spark.createDataFrame([("B", 0.9, 3)], schema), f"{path}/rows", ["competition", "_DATE_UNIX"])
+    assert sorted(row["p"] for row in sinks.newest_published(spark, path, ["competition"], "_DATE_UNIX").collect()) == [0.2, 0.3]
