@@ -7,8 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchday.functions.poisson import scoring_rate, with_power_rating
+from matchday.operators.ranks import with_rank
 
 WEEK = 604800
+# Ratings run from 0 to 100; rows are ranked in ranges of this width.
+RATING_STEP = 0.1
 
 
 def latest_snapshot(df: DataFrame, keys: list[str], version: str) -> DataFrame:
@@ -51,8 +54,7 @@ def power_ratings(ratings: DataFrame) -> DataFrame:
 
 def rank_by_rating(df: DataFrame, keys: list[str], name: str = "rank") -> DataFrame:
     """Standard competition rank by unrounded rating, descending, within ``keys``."""
-    w = Window.partitionBy(*keys).orderBy(F.col("rating").desc())
-    return df.withColumn(name, F.rank().over(w))
+    return with_rank(df, "rating", RATING_STEP, name, tuple(keys))
 
 
 def rank_movement(current: DataFrame, previous: DataFrame) -> DataFrame:
@@ -83,11 +85,7 @@ def leaderboard(teams: DataFrame, current: DataFrame, previous: DataFrame, keep_
     )
     prev = power_ratings(unique_ratings(previous)).select(F.col("id").alias("solver_id"), F.col("rating").alias("_prev"))
     ranked = rank_by_rating(teams.join(cur, "solver_id"), [])
-    prev_ranked = (
-        teams.join(prev, "solver_id")
-        .withColumn("previous_rank", F.rank().over(Window.orderBy(F.col("_prev").desc())))
-        .select("footystats_id", "previous_rank")
-    )
+    prev_ranked = with_rank(teams.join(prev, "solver_id"), "_prev", RATING_STEP, "previous_rank").select("footystats_id", "previous_rank")
     joined = ranked.join(prev_ranked, "footystats_id", "left" if keep_new else "inner")
     return joined.select(
         "footystats_id",

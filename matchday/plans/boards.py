@@ -3,11 +3,12 @@ staking backtest."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchday.functions.poisson import with_outcome_probabilities
 from matchday.operators import betting, matches, odds, ratings
+from matchday.operators.ranks import with_rank
 from matchday.plans import common
 from matchday.plans.feeds import most_recent_results
 from matchday.session import AS_OF
@@ -131,9 +132,9 @@ def value_bets(spark: SparkSession, root: str) -> DataFrame:
     board = odds.current_odds(f.odds_captures, common.clean_odds(f)).select("id", "kick_off_time", "tournament_id")
     labels = F.create_map(*[F.lit(x) for kv in betting.SIDE_LABELS.items() for x in kv])
     bets = stakes.join(board, "id").withColumn("pick", labels[F.col("side")])
-    w = Window.orderBy(F.col("kelly").desc(), F.col("id").asc(), F.col("side").asc())
-    return bets.select(
-        F.row_number().over(w).alias("position"), "id", "kick_off_time", "tournament_id", "pick", "handicap",
+    placed = with_rank(bets, "kelly", 0.001, "position", then=(F.col("id"), F.col("side")))
+    return placed.select(
+        "position", "id", "kick_off_time", "tournament_id", "pick", "handicap",
         "price", "kelly",
     )
 
@@ -235,9 +236,14 @@ def fixture_board(spark: SparkSession, root: str, as_of: int = AS_OF) -> DataFra
     )
     fixtures = odds_rows.unionByName(stats_rows)
     rated = ratings.expected_goals(fixtures, snaps, divs, floor=0.2)
+    power = ratings.power_ratings(snaps)
+    for side in ("home", "away"):
+        own = power.select("type", F.col("id").alias(f"{side}_sid"), F.round("rating", 1).alias(f"{side}_rating"))
+        rated = rated.join(own, ["type", f"{side}_sid"], "left")
     probs = with_outcome_probabilities(rated, F.col("home_exp"), F.col("away_exp"), F.lit("0"))
     return probs.select(
-        "source", "id", "kick_off", "tournament_id", "home_sid", "away_sid",
+        "source", "id", "kick_off", common.local_label(F.unix_seconds("kick_off")).alias("local_kick_off"), "tournament_id",
+        "home_sid", "away_sid", "home_rating", "away_rating",
         F.round("home_exp", 2).alias("home_exp"), F.round("away_exp", 2).alias("away_exp"),
         F.round("win", 3).alias("p_home"), F.round("draw", 3).alias("p_draw"),
         F.round("loss", 3).alias("p_away"), *odds.PRICE_COLUMNS,

@@ -3,7 +3,7 @@ conformed dimensions that most reports join to."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchday.operators import entities, matches, odds
@@ -14,6 +14,12 @@ def feeds(spark: SparkSession, root: str) -> Feeds:
     return Feeds(spark, root)
 
 
+def local_label(seconds: Column) -> Column:
+    """Epoch seconds as Hong Kong local time, ``YYYY-MM-DD HH:MM``, whatever the session's zone."""
+    utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+    return F.substring(F.convert_timezone(F.lit("UTC"), F.lit("Asia/Hong_Kong"), utc).cast("string"), 1, 16)
+
+
 def current_matches(f: Feeds) -> DataFrame:
     """Newest delivery of every stats-feed match."""
     return matches.current_matches(f.match_feed)

@@ -245,10 +245,7 @@ def load_league_crosswalk(spark: SparkSession, root: str, target: str | None = N
 
 def local_time_labels(spark: SparkSession, root: str) -> DataFrame:
     """Kick-off of every match as Hong Kong local time, ``YYYY-MM-DD HH:MM``."""
-    # Timestamps without a zone keep the session's own zone out of it.
-    utc = F.expr("timestamp_ntz '1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, date_unix)")
-    local = F.convert_timezone(F.lit("UTC"), F.lit("Asia/Hong_Kong"), utc)
-    return common.current_matches(common.feeds(spark, root)).select("id", F.substring(local.cast("string"), 1, 16).alias("kick_off"))
+    return common.current_matches(common.feeds(spark, root)).select("id", common.local_label(F.col("date_unix")).alias("kick_off"))
 
 
 # Reference SQL (DuckDB dialect) over the landed tables registered as views,

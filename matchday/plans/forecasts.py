@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.operators import entities, ratings, simulation
+from matchday.operators import entities, ratings, simulation, stakes
 from matchday.plans import common
 from matchday.session import path_exists, work_dir
 from matchday.sources.sinks import newest_published, publish_snapshot
 
 TRIALS = 10000
 SEED = 20261130
+# 2026-09-01 00:00 UTC.
+SEASON_START = 1788220800
 COMP = ["competition"]
 VERSION = "_DATE_UNIX"
 
@@ -154,6 +156,21 @@ def _league_trials(f, trials: int, seed: int, keys: list[str], fixtures: DataFra
     return simulation.rank_trials(tables, keys)
 
 
+def fixture_stakes(spark: SparkSession, root: str, as_of: int = SEASON_START, trials: int = TRIALS, seed: int = SEED) -> DataFrame:
+    """How each remaining league fixture changes its sides' chances of the places at stake.
+
+    Matches after ``as_of`` count as unplayed, whatever the feed says.
+    """
+    f = common.feeds(spark, root)
+    zones = zone_places(f)
+    leagues = simulated_leagues(f).join(zones, "competition", "left_semi")
+    fixtures = _checkpointed(spark, rated_fixtures(f, leagues).withColumn("status", F.when(F.col("date_unix") > as_of, "incomplete").otherwise(F.col("status"))))
+    ranked = _league_trials(f, trials, seed, COMP, fixtures)
+    # The draws depend on the seed alone, so these are the scores that the tables hold.
+    simulated = simulation.scenario_scores(fixtures.filter("status <> 'complete'"), trials, seed)
+    return stakes.fixture_stakes(simulated, ranked, zones, trials)
+
+
 def rating_version(f) -> int:
     """Newest published rating version: the version stamp of a forecast run."""
     return f.rating_snapshots.agg(F.max("_DATE_UNIX")).first()[0]
