@@ -1,10 +1,11 @@
 """Forecast refresh driven by newly published rating versions.
 
-Rating snapshot files are read as a stream. For every micro-batch the new
-versions' types are looked up, the simulated competitions of those types
-whose latest season has a completed match newer than their last forecast
-are selected, and only those competitions are simulated again and written
-under (competition, version), replacing that version only.
+Rating snapshot files are read as a stream, whose state keeps the newest version
+of each type. When a type gets new rows, its simulated competitions whose latest
+season has a completed match newer than their last forecast are simulated again
+from that version, and written under (competition, version), replacing that
+version only. An older version that arrives late therefore changes no forecast,
+and a batch that is replayed writes the same rows again.
 """
 
 from __future__ import annotations
@@ -31,9 +32,10 @@ def _last_forecasts(spark: SparkSession, store: str) -> DataFrame | None:
 
 
 def _apply_batch(spark: SparkSession, batch: DataFrame, root: str, store: str, trials: int, seed: int) -> None:
-    versions = batch.groupBy(F.col("_TYPE").alias("type")).agg(F.max("_DATE_UNIX").alias("version")).collect()
-    f = common.feeds(spark, root)
-    for row in versions:
+    for row in batch.collect():  # one row per type
+        f = common.feeds(spark, root)
+        known = (F.col("_TYPE") != row["type"]) | (F.col("_DATE_UNIX") <= row["version"])
+        f.rating_snapshots, f.division_snapshots = f.rating_snapshots.filter(known), f.division_snapshots.filter(known)
         stale = forecasts.stale_forecasts(spark, root, row["type"], _last_forecasts(spark, store))
         comps = stale.select("competition")
         if comps.isEmpty():
@@ -54,8 +56,9 @@ def start_forecast_updates(
     source = stream_source(root, "rating_snapshots")
     stream = spark.readStream.schema(spark.read.parquet(source).schema).parquet(source)
     store = os.path.join(state_dir, "forecasts")
+    newest = stream.groupBy(F.col("_TYPE").alias("type")).agg(F.max("_DATE_UNIX").alias("version"))
     return (
-        stream.writeStream.foreachBatch(lambda df, _: _apply_batch(spark, df, root, store, trials, seed))
+        newest.writeStream.outputMode("update").foreachBatch(lambda df, _: _apply_batch(spark, df, root, store, trials, seed))
         .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
         .trigger(availableNow=True)
         .start()
