@@ -43,8 +43,14 @@ def poisson_cdf(rate: Column) -> Column:
 
 
 def draw(cdf: Column, u: Column) -> Column:
-    """Inverse-CDF draw: the number of cumulative masses below ``u``."""
-    return F.size(F.filter(cdf, lambda c: c < u)).cast("int")
+    """Inverse-CDF draw: the number of cumulative masses below ``u``.
+
+    Most draws are low, so the first masses are compared one by one.
+    """
+    low = F.when(u <= F.get(cdf, F.lit(0)), 0)
+    for goals in range(1, 8):
+        low = low.when(u <= F.get(cdf, F.lit(goals)), goals)
+    return low.otherwise(F.size(F.filter(cdf, lambda c: c < u))).cast("int")
 
 
 def with_rates(fixtures: DataFrame, teams: DataFrame, factors: DataFrame, floor: float = RATE_FLOOR) -> DataFrame:
@@ -75,7 +81,9 @@ def expand_trials(df: DataFrame, trials: int, block: int = TRIAL_BLOCK) -> DataF
     """
     blocks = max(1, math.ceil(trials / block))
     spread = df.select("*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_block"))
-    spread = spread.repartition("_block", *[c for c in ("competition", "id") if c in df.columns])
+    # A fixed number of parts: the blocks are small, but what they grow into is not.
+    parts = 4 * df.sparkSession.sparkContext.defaultParallelism
+    spread = spread.repartition(parts, "_block", *[c for c in ("competition", "id") if c in df.columns])
     first = F.col("_block") * block + 1
     last = F.least(first + block - 1, F.lit(trials))
     return spread.select("*", F.explode(F.sequence(first, last)).alias("trial")).drop("_block").withColumn(
@@ -92,9 +100,10 @@ def scenario_scores(fixtures: DataFrame, trials: int, seed: int) -> DataFrame:
     with_cdf = fixtures.withColumn("_hc", poisson_cdf(F.col("home_rate"))).withColumn("_ac", poisson_cdf(F.col("away_rate")))
     expanded = expand_trials(with_cdf, trials)
     key = [F.lit(seed), F.col("competition"), F.col("id"), F.col("trial")]
-    return expanded.withColumn("home_goals", draw(F.col("_hc"), uniform(*key, F.lit(1)))).withColumn(
-        "away_goals", draw(F.col("_ac"), uniform(*key, F.lit(2)))
-    ).drop("_hc", "_ac")
+    drawn = expanded.withColumns({"_hu": uniform(*key, F.lit(1)), "_au": uniform(*key, F.lit(2))})
+    return drawn.withColumn("home_goals", draw(F.col("_hc"), F.col("_hu"))).withColumn(
+        "away_goals", draw(F.col("_ac"), F.col("_au"))
+    ).drop("_hc", "_ac", "_hu", "_au")
 
 
 def _sides(df: DataFrame, keys: list[str], home_goals: str, away_goals: str) -> DataFrame:
