@@ -11,10 +11,12 @@ contradiction of scores and ties.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -78,15 +80,23 @@ def _lean(name: str, attributes: str) -> tuple[float, bool]:
     return (CONTENT if _CONTENT_NAMES.search(names) else 0.0), False
 
 
+class Element(NamedTuple):
+    """An element of a page. ``named`` says that only its class, id or role makes it furniture."""
+
+    parent: int
+    name: str
+    lean: float
+    named: bool
+
+
 class Block:
     """A run of text between block-level tags."""
 
-    __slots__ = ("parts", "linked", "lean", "name", "parent", "text", "within")
+    __slots__ = ("parts", "linked", "lean", "element", "name", "parent", "text")
 
-    def __init__(self, lean: float, name: str, parent: int, within: int = 0):
+    def __init__(self, element: int, name: str, parent: int):
         self.parts: list[str] = []
-        self.linked, self.lean, self.name, self.parent, self.text = 0, lean, name, parent, ""
-        self.within = within  # number of the outermost element around it that its names make furniture
+        self.linked, self.lean, self.element, self.name, self.parent, self.text = 0, 0.0, element, name, parent, ""
 
     def score(self) -> float:
         """Capacity from the content terminal, or to the boilerplate terminal if negative."""
@@ -111,25 +121,51 @@ def page_blocks(html: str) -> list[Block]:
     An element that holds most of the text, with no content outside, is a
     wrapper of the page and no furniture, whatever its names.
     """
-    wrappers: set[int] = set()
-    while True:
-        blocks, held = _blocks(html, wrappers), Counter()
-        for block in blocks:
-            held[block.within] += len(block.text)
-        wrapper = max(held, key=held.get, default=0)
-        if not wrapper or 2 * held[wrapper] <= held.total() or any(b.lean > 0 for b in blocks):
-            return blocks
-        wrappers.add(wrapper)
-
-
-def _blocks(html: str, wrappers: set[int]) -> list[Block]:
-    blocks: list[Block] = []
-    # Open elements: name, lean, number of the element, number of the outermost one that its names make furniture.
-    open_: list[tuple[str, float, int, int]] = [("", 0.0, 0, 0)]
-    current, links, at, elements = Block(0.0, "", 0), 0, 0, 0
+    elements, blocks = _parse(html)
+    sizes = [0] * len(elements)
+    for block in blocks:
+        sizes[block.element] += len(block.text)
+    for number in range(len(elements) - 1, 0, -1):
+        sizes[elements[number].parent] += sizes[number]
+    # Elements with most of the text lie inside each other. The outermost are wrappers, up to the first that leaves content in sight.
+    nested = [number for number, element in enumerate(elements) if element.named and 2 * sizes[number] > sizes[0]]
+
+    def leans(wrappers: int) -> list[float]:
+        return _leans(elements, set(nested[:wrappers]))
+
+    def shows_content(wrappers: int) -> bool:
+        known = leans(wrappers)
+        return any(known[block.element] > 0 for block in blocks)
+
+    known = leans(bisect_left(range(len(nested)), True, key=shows_content))
+    for block in blocks:
+        block.lean = known[block.element]
+    return blocks
+
+
+def _leans(elements: list[Element], wrappers: set[int]) -> list[float]:
+    """How far each element speaks for content, given those around it."""
+    leans = [0.0]
+    for number in range(1, len(elements)):
+        parent, name, lean, _ = elements[number]
+        outer = leans[parent]
+        if number in wrappers:
+            lean = 0.0
+        if name == "header" and outer <= 0:  # of the page, not of its article
+            lean = FURNITURE
+        # Names of classes don't make content of a part that is furniture.
+        leans.append(outer if lean == 0 or (lean == CONTENT and outer != 0) else lean)
+    return leans
+
+
+def _parse(html: str) -> tuple[list[Element], list[Block]]:
+    """The elements of a page, the first standing for the page itself, and its blocks."""
+    elements, blocks = [Element(0, "", 0.0, False)], []
+    # Numbers of the open elements, places of the block-level ones among them, and how many are open by name.
+    open_, open_blocks, names = [0], [0], Counter()
+    current, at = Block(0, "", 0), 0
 
     def close() -> None:
-        nonlocal current
         current.text = " ".join("".join(current.parts).split())
         if current.text:
             blocks.append(current)
@@ -137,14 +173,20 @@ def _blocks(html: str, wrappers: set[int]) -> list[Block]:
     def start_block() -> None:
         nonlocal current
         close()
-        depth = next((i for i in range(len(open_) - 1, 0, -1) if open_[i][0] in _BLOCKS), 0)
-        current = Block(open_[-1][1], open_[depth][0], open_[max(depth - 1, 0)][2], open_[-1][3])
+        depth = open_blocks[-1]
+        current = Block(open_[-1], elements[open_[depth]].name, open_[max(depth - 1, 0)])
+
+    def end_from(depth: int) -> None:
+        names.subtract(elements[number].name for number in open_[depth:])
+        del open_[depth:]
+        while open_blocks[-1] >= depth:
+            open_blocks.pop()
 
     def add(text: str) -> None:
         if text:
             text = unescape(text) if "&" in text else text
             current.parts.append(text)
-            if links:
+            if names["a"]:
                 current.linked += len(text)
 
     while match := _TAG.search(html, at):
@@ -154,10 +196,8 @@ def _blocks(html: str, wrappers: set[int]) -> list[Block]:
         if not name:
             continue
         if match[1]:
-            depth = next((i for i in range(len(open_) - 1, 0, -1) if open_[i][0] == name), 0)
-            if depth:
-                links -= sum(e[0] == "a" for e in open_[depth:])
-                del open_[depth:]
+            if names[name]:
+                end_from(next(i for i in range(len(open_) - 1, 0, -1) if elements[open_[i]].name == name))
             if name in _BLOCKS:
                 start_block()
             continue
@@ -171,27 +211,18 @@ def _blocks(html: str, wrappers: set[int]) -> list[Block]:
             elif name == "br":
                 current.parts.append(" ")
             continue
+        # An unclosed inline element or paragraph ends where the next block starts.
+        if name in _BLOCKS and elements[open_[open_blocks[-1]]].name in _ENDS.get(name, {"p"}):
+            end_from(open_blocks[-1])
+        elements.append(Element(open_[-1], name, *_lean(name, match[3])))
+        open_.append(len(elements) - 1)
+        names[name] += 1
         if name in _BLOCKS:
-            # An unclosed inline element or paragraph ends where the next block starts.
-            ends = _ENDS.get(name, {"p"})
-            depth = next((i for i in range(len(open_) - 1, 0, -1) if open_[i][0] in _BLOCKS), 0)
-            if depth and open_[depth][0] in ends:
-                links -= sum(e[0] == "a" for e in open_[depth:])
-                del open_[depth:]
-        elements += 1
-        (lean, named), outer = _lean(name, match[3]), open_[-1][1]
-        if named and elements in wrappers:
-            lean, named = 0.0, False
-        if name == "header" and outer <= 0:  # of the page, not of its article
-            lean = FURNITURE
-        # Names of classes don't make content of a part that is furniture.
-        open_.append((name, outer if lean == 0 or (lean == CONTENT and outer != 0) else lean, elements, open_[-1][3] or named * elements))
-        links += name == "a"
-        if name in _BLOCKS:
+            open_blocks.append(len(open_) - 1)
             start_block()
     add(html[at:])
     close()
-    return blocks
+    return elements, blocks
 
 
 def content_side(scores: list[float], ties: list[tuple[int, int, float]]) -> list[bool]:
