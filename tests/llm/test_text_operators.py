@@ -3,6 +3,7 @@ texts made up for the tests."""
 
 import hashlib
 import random
+import time
 import re
 
 import numpy as np
@@ -183,6 +184,18 @@ def test_contamination(spark, docs):
     clean = decontamination.without_contaminated(docs, benchmark)
     assert clean.columns == docs.columns and clean.count() == sum(not r["contaminated"] for r in got)
     assert not any(r["contaminated"] for r in decontamination.contamination_report(docs, benchmark.limit(0)).collect())
+    assert decontamination.contamination_report(docs.limit(0), benchmark).count() == 0
+    for row in decontamination.benchmark_matches(docs, benchmark, places=True).collect():
+        covered = {w for m in row["matches"] for w in range(m["doc_word"], m["doc_word"] + m["words"])}
+        assert len(covered) == row["n_hit"] and {m["item_id"] for m in row["matches"]} == set(row["item_ids"])
+
+
+def test_text_shared_by_many_items_is_listed_once():
+    shared = made_up(7, 40)
+    targets = decontamination.Targets([(i, f"{shared} {made_up(100 + i, 20)}") for i in range(1000)])
+    shard = decontamination.Shard([None, f"{shared} - " * 100, "", "other words"], targets)
+    assert shard.hits().tolist() == [[1, 0, 4000]]
+    assert shard.items().tolist() == [[1, i] for i in range(1000)]
 
 
 def test_secrets(spark):
@@ -274,6 +287,14 @@ def test_page_text_of_templates_with_telling_names():
     assert page_text.main_text(f'<body><article><header class="entry-header"><h1>A title</h1></header>{text}</article>') == f"A title\n{plain}"
 
 
+def test_page_text_of_deeply_nested_elements():
+    text = "A text that lies deep inside, and is long enough."
+    for start, end in (('<div class="widget">', "</div>"), ("<span>", "</i>"), ("<b><ul><li>", "")):
+        began = time.perf_counter()
+        assert page_text.main_text(start * 10_000 + text + end * 10_000) == text
+        assert time.perf_counter() - began < 5
+
+
 def test_minimum_cut_is_minimal():
     rng = random.Random(4)
     for _ in range(200):
