@@ -113,13 +113,12 @@ def _sides(df: DataFrame, keys: list[str], home_goals: str, away_goals: str) ->
     return df.select(*keys, F.inline(F.array(side("home_id", home_goals, away_goals), side("away_id", away_goals, home_goals))))
 
 
-def _table_aggs() -> list[Column]:
+def _table_row() -> list[Column]:
+    """What one match adds to a side's row of the table."""
+    scored, conceded = F.col("scored").cast("long"), F.col("conceded").cast("long")
     return [
-        F.sum(F.when(F.col("scored") > F.col("conceded"), 1).otherwise(0)).cast("long").alias("wins"),
-        F.sum(F.when(F.col("scored") == F.col("conceded"), 1).otherwise(0)).cast("long").alias("draws"),
-        F.sum(F.when(F.col("scored") < F.col("conceded"), 1).otherwise(0)).cast("long").alias("losses"),
-        F.sum("scored").cast("long").alias("scored"),
-        F.sum("conceded").cast("long").alias("conceded"),
+        (scored > conceded).cast("long").alias("wins"), (scored == conceded).cast("long").alias("draws"), (scored < conceded).cast("long").alias("losses"),
+        scored.alias("scored"), conceded.alias("conceded"),
     ]
 
 
@@ -132,15 +131,13 @@ def trial_tables(
     ``simulated`` the same plus ``trial``; ``entrants`` lists ``keys, team_id``
     so teams with nothing left to play still appear in every trial.
     """
-    base = _sides(played, keys, "home_goals", "away_goals").groupBy(*keys, "team_id").agg(*_table_aggs())
-    base = entrants.select(*keys, "team_id").distinct().join(base, [*keys, "team_id"], "left").fillna(
-        0, ["wins", "draws", "losses", "scored", "conceded"]
-    )
-    per_trial = expand_trials(base, trials).select(*keys, "trial", "team_id", "wins", "draws", "losses", "scored", "conceded")
-    sim = _sides(simulated, [*keys, "trial"], "home_goals", "away_goals").groupBy(*keys, "trial", "team_id").agg(*_table_aggs())
-    total = per_trial.unionByName(sim).groupBy(*keys, "trial", "team_id").agg(
-        *[F.sum(c).cast("long").alias(c) for c in ["wins", "draws", "losses", "scored", "conceded"]]
-    )
+    columns = ["wins", "draws", "losses", "scored", "conceded"]
+    base = _sides(played, keys, "home_goals", "away_goals").select(*keys, "team_id", *_table_row()).groupBy(*keys, "team_id").agg(
+        *[F.sum(c).alias(c) for c in columns])
+    base = entrants.select(*keys, "team_id").distinct().join(base, [*keys, "team_id"], "left").fillna(0, columns)
+    per_trial = expand_trials(base, trials).select(*keys, "trial", "team_id", *columns)
+    sim = _sides(simulated, [*keys, "trial"], "home_goals", "away_goals").select(*keys, "trial", "team_id", *_table_row())
+    total = per_trial.unionByName(sim).groupBy(*keys, "trial", "team_id").agg(*[F.sum(c).alias(c) for c in columns])
     return total.withColumn("goal_difference", F.col("scored") - F.col("conceded")).withColumn(
         "points", 3 * F.col("wins") + F.col("draws")
     )

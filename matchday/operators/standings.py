@@ -58,9 +58,10 @@ def head_to_head(matches: DataFrame, table: DataFrame, keys: list[str]) -> DataF
     Every team that shares its points with a rival gets a row, with zeros
     when it never met them.
     """
-    points = table.select(*keys, "team_id", "points")
-    home_pts = points.withColumnRenamed("team_id", "homeID").withColumnRenamed("points", "_hp")
-    away_pts = points.withColumnRenamed("team_id", "awayID").withColumnRenamed("points", "_ap")
+    rivals = Window.partitionBy(*keys, "points")
+    tied = table.select(*keys, "team_id", "points").withColumn("_n", F.count(F.lit(1)).over(rivals)).filter("_n > 1").drop("_n")
+    home_pts = tied.withColumnRenamed("team_id", "homeID").withColumnRenamed("points", "_hp")
+    away_pts = tied.withColumnRenamed("team_id", "awayID").withColumnRenamed("points", "_ap")
     level = (
         matches.join(home_pts, [*keys, "homeID"])
         .join(away_pts, [*keys, "awayID"])
@@ -73,8 +74,6 @@ def head_to_head(matches: DataFrame, table: DataFrame, keys: list[str]) -> DataF
         F.sum(F.col("scored") - F.col("conceded")).cast("long").alias("h2h_goal_difference"),
         F.sum("scored").cast("long").alias("h2h_scored"),
     )
-    tied_points = points.groupBy(*keys, "points").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
-    tied = points.join(tied_points.select(*keys, "points"), [*keys, "points"], "left_semi")
     return (
         tied.join(mini, [*keys, "team_id"], "left")
         .select(
