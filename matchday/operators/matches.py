@@ -167,8 +167,8 @@ def _adjusting_fold(goals: Column, advantaged: Column) -> Column:
     return F.aggregate(goals, zero, step)
 
 
-def adjusted_goals(matches: DataFrame) -> DataFrame:
-    """Adjusted goals and the xG blend for every row of ``matches``.
+def adjusted_goals(matches: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Adjusted goals and the xG blend for every row of ``matches``, with the ``carried`` columns.
 
     With usable goal times each goal is worth 1, discounted for a man
     advantage and for a late goal by a side already two up; without them
@@ -181,7 +181,7 @@ def adjusted_goals(matches: DataFrame) -> DataFrame:
     cards = F.col("card_timings_recorded") == 1
     adv = advantaged_side(F.col("card_timings_recorded"), F.col("team_a_red_cards"), F.col("team_b_red_cards"))
     keep = ["id", "homeGoalCount", "awayGoalCount", "team_a_xg", "team_b_xg", "total_xg",
-            "_COUNTRY", "_NAME", "_YEAR", "_SEASON_ID"]
+            "_COUNTRY", "_NAME", "_YEAR", "_SEASON_ID", *carried]
     staged = matches.select(
         *keep,
         times.alias("_times"),
@@ -216,6 +216,7 @@ def adjusted_goals(matches: DataFrame) -> DataFrame:
         "_NAME",
         "_YEAR",
         "_SEASON_ID",
+        *carried,
     )
 
 

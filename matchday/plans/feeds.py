@@ -79,8 +79,7 @@ def league_table_with_adjusted(spark: SparkSession, root: str) -> DataFrame:
     f = common.feeds(spark, root)
     done = common.completed_matches(f)
     ranked = standings.rank_standings(standings.standings(done, SEASON), SEASON)
-    adj = matches.adjusted_goals(done).select("id", "home_adj", "away_adj")
-    with_adj = done.select("id", "_SEASON_ID", "homeID", "awayID").join(adj, "id")
+    with_adj = matches.adjusted_goals(done, ("homeID", "awayID"))
     sides = with_adj.select(
         "_SEASON_ID",
         F.inline(
