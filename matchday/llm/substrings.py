@@ -1,4 +1,4 @@
-"""Removal of long repeated substrings with a family of suffix arrays.
+"""Removal of long repeated substrings with a family of sorted arrays of sampled suffixes.
 
 A string of ``length`` bytes is found again through the lowest-hashed ``KEY``
 bytes inside it: equal strings have that key in the same place. So the suffix
