@@ -87,6 +87,14 @@ def test_draws_follow_the_rate(spark):
         assert mean == pytest.approx(rate, rel=0.05) and variance == pytest.approx(rate, rel=0.08)
 
 
+def test_trials_take_little_space_when_stored(spark, tmp_path):
+    played = spark.range(300).select(F.lit("C").alias("competition"), "id", F.lit(2).alias("home_goals"))
+    simulation.expand_trials(played, 10000).select("id", "trial", "home_goals").write.parquet(str(tmp_path / "scores"))
+    stored = sum(file.stat().st_size for file in (tmp_path / "scores").glob("*.parquet"))
+    assert spark.read.parquet(str(tmp_path / "scores")).distinct().count() == 3_000_000
+    assert stored < 0.8 * 3_000_000
+
+
 def test_cups_of_landed_tables(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     parts = cups.read_cups(common.feeds(spark, root))
