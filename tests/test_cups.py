@@ -95,6 +95,25 @@ def test_trials_take_little_space_when_stored(spark, tmp_path):
     assert stored < 0.8 * 3_000_000
 
 
+def broadcast_by_trial(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "trial" in line]
+
+
+def test_rows_of_trials_are_never_sent_to_every_task(spark, data_dir, monkeypatch):
+    parts = cups.read_cups(common.feeds(spark, os.path.join(data_dir, "sf0.01")))
+    seen, write = [], type(parts.steps).store
+
+    def store(steps, df, name):
+        seen.append((name, broadcast_by_trial(df)))
+        return write(steps, df, name)
+
+    monkeypatch.setattr(type(parts.steps), "store", store)
+    cups.play_cups(parts, cups.play_tables(parts, TRIALS, 5), TRIALS, 5)
+    assert {"ranked", "ties"} <= {name for name, _ in seen}
+    assert [found for found in seen if found[1]] == []
+
+
 def test_cups_of_landed_tables(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     parts = cups.read_cups(common.feeds(spark, root))
