@@ -1,11 +1,12 @@
 """Adjusted goals kept current from arriving match-feed files.
 
-Each micro-batch appends its deliveries to a season-partitioned delivery
-store, then recomputes the touched seasons from that store (newest delivery
-per match, completed matches only) and replaces just those seasons' output.
-Because the result of a season depends only on the set of deliveries seen,
-arrival order, replays of a file and restarts from the checkpoint change
-nothing, and no watermark can drop a late correction.
+Seasons are dealt into a fixed number of groups. Each micro-batch appends its
+deliveries to a store partitioned by group, then recomputes the touched groups
+from that store (newest delivery per match, completed matches only) and replaces
+just those groups' output. The number of files so follows the batches and not
+the seasons. Because the result of a season depends only on the set of
+deliveries seen, arrival order, replays of a file and restarts from the
+checkpoint change nothing, and no watermark can drop a late correction.
 """
 
 from __future__ import annotations
@@ -22,17 +23,25 @@ from matchday.sources.sinks import write_snapshot
 from matchday.sources.tables import stream_source
 
 OUTPUT_COLUMNS = ["id", "home_adj", "away_adj", "home_avg", "away_avg"]
+GROUPS = 200
+GROUP = "_SEASON_GROUP"
+
+
+def _folder(state_dir: str, part: str) -> str:
+    return os.path.join(state_dir, "season_groups", part)
 
 
 def _apply_batch(spark: SparkSession, batch: DataFrame, deliveries: str, output: str) -> None:
-    if batch.isEmpty():
+    grouped = batch.withColumn(GROUP, F.pmod(F.xxhash64("_SEASON_ID"), F.lit(GROUPS)).cast("int"))
+    touched = grouped.select(GROUP).distinct()
+    groups = [row[GROUP] for row in touched.collect()]  # GROUPS numbers at most
+    if not groups:
         return
-    touched = batch.select("_SEASON_ID").distinct()
-    batch.write.mode("append").partitionBy("_SEASON_ID").parquet(deliveries)
-    seen = spark.read.schema(batch.schema).parquet(deliveries).join(touched, "_SEASON_ID", "left_semi")
-    adj = adjusted_goals(completed(current_matches(seen))).select(*OUTPUT_COLUMNS, "_SEASON_ID")
-    # A row without id marks each touched season, so one whose last result was withdrawn is replaced too.
-    write_snapshot(adj.unionByName(touched, allowMissingColumns=True), output, ["_SEASON_ID"])
+    grouped.hint("rebalance", GROUP).write.mode("append").partitionBy(GROUP).parquet(deliveries)
+    seen = spark.read.schema(grouped.schema).parquet(deliveries).filter(F.col(GROUP).isin(groups) & F.col("_SEASON_ID").isNotNull())
+    adj = adjusted_goals(completed(current_matches(seen)), (GROUP,)).select(*OUTPUT_COLUMNS, GROUP)
+    # A row without id marks each touched group, so one whose last result was withdrawn is replaced too.
+    write_snapshot(adj.unionByName(touched, allowMissingColumns=True), output, [GROUP])
 
 
 def start_adjusted_goals_stream(
@@ -46,25 +55,25 @@ def start_adjusted_goals_stream(
 ) -> StreamingQuery:
     """Start the stream over files landing in ``source``.
 
-    ``state_dir`` holds the checkpoint, the delivery store and the output
-    (``<state_dir>/adjusted``); restarting with the same folder resumes.
+    ``state_dir`` holds the checkpoint, the delivery store and the output (see
+    :func:`read_adjusted`); restarting with the same folder resumes.
     """
     schema = spark.read.format(fmt).option("pathGlobFilter", file_pattern).load(source).schema
     reader = spark.readStream.schema(schema).format(fmt).option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.load(source)
-    deliveries = os.path.join(state_dir, "deliveries")
-    output = os.path.join(state_dir, "adjusted")
+    deliveries = _folder(state_dir, "deliveries")
+    output = _folder(state_dir, "adjusted")
     writer = stream.writeStream.foreachBatch(lambda df, _: _apply_batch(spark, df, deliveries, output)).option(
-        "checkpointLocation", os.path.join(state_dir, "checkpoint")
+        "checkpointLocation", _folder(state_dir, "checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_adjusted(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(state_dir, "adjusted")).filter("id is not null").select(*OUTPUT_COLUMNS)
+    return spark.read.parquet(_folder(state_dir, "adjusted")).filter("id is not null").select(*OUTPUT_COLUMNS)
 
 
 def stream_adjusted_goals(spark: SparkSession, root: str) -> DataFrame:

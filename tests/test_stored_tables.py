@@ -9,6 +9,7 @@ from matchday.operators import simulation
 from matchday.plans import feeds, forecasts
 from matchday.sources import landing, schemas, sinks
 from matchday.sources.tables import stream_source
+from matchday.streaming import adjusted_goals as stream_goals
 from matchday.streaming.adjusted_goals import read_adjusted, start_adjusted_goals_stream
 
 
@@ -57,6 +58,15 @@ def test_stream_follows_corrections(spark, tmp_path):
     assert arrive(match(3, season=8)) == [1, 3]
 
 
+def test_files_of_the_stream_do_not_grow_with_the_seasons(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stream_goals, "GROUPS", 4)
+    state = tmp_path / "state"
+    matches(spark, *[match(i, season=i) for i in range(1, 41)]).repartition(4).write.parquet(str(tmp_path / "match_feed.parquet"))
+    start_adjusted_goals_stream(spark, stream_source(str(tmp_path), "match_feed"), str(state)).awaitTermination()
+    assert sorted(r["id"] for r in read_adjusted(spark, str(state)).collect()) == list(range(1, 41))
+    assert len(list(state.rglob("part-*.parquet"))) <= 2 * 4
+
+
 def test_match_between_groups_gives_one_row_per_team(spark, tmp_path):
     matches(spark, match(1, home=1, away=2), match(2, home=3, away=4), match(3, home=1, away=4, goals=(5, 0))).write.parquet(str(tmp_path / "match_feed.parquet"))
     groups = [(7, [("Group", 1, [("Group A", [(1,), (2,)]), ("Group B", [(3,), (4,)])])])]
