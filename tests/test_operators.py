@@ -98,6 +98,15 @@ def test_as_of_boundaries(spark):
     assert ratings.as_of_ratings(ev, missing, divs, strict=False).first()["version"] == 100
 
 
+def test_versions_are_searched_once_per_event(spark):
+    snaps = spark.createDataFrame([("a", 0.1, 0.1, "Club", 100)], "id string, offence double, defence double, _TYPE string, _DATE_UNIX long")
+    divs = spark.createDataFrame([("D", 1.3, 0.2, "Club", 100)], "division string, avg_goal double, home_adv double, _TYPE string, _DATE_UNIX long")
+    ev = spark.createDataFrame([(1, 200, "Club", "Club", "D", "a", "a")],
+                               "id long, t long, team_type string, league_type string, division string, home_sid string, away_sid string")
+    plan = ratings.as_of_ratings(ev, snaps, divs, strict=True)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("filter(versions") == 1
+
+
 def test_fold_names(spark):
     df = spark.createDataFrame([("Atlético",), ("Stabæk",), ("São Paulo",)], "n string")
     assert [r[0] for r in df.select(fold_accents(F.col("n"))).collect()] == ["Atletico", "Stabaek", "São Paulo"]
