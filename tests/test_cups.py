@@ -133,3 +133,18 @@ def test_cups_of_landed_tables(spark, data_dir):
     scheduled = parts.fixtures.join(knockout, ["competition", "round"]).select("competition", "round", F.explode(F.array("home_id", "away_id")).alias("team_id")).distinct()
     certain = reached.groupBy("competition", "round", "team_id").count().filter(F.col("count") == TRIALS)
     assert scheduled.join(certain, ["competition", "round", "team_id"], "left_anti").isEmpty()
+
+
+def test_chances_of_groups_store_no_rows_of_trials(spark, data_dir, monkeypatch):
+    rows, write = {}, cups.StoredSteps.store
+
+    def store(steps, df, name):
+        stored = write(steps, df, name)
+        rows[name] = "trial" in stored.columns
+        return stored
+
+    monkeypatch.setattr(cups.StoredSteps, "store", store)
+    chances = cups.group_forecast(spark, os.path.join(data_dir, "sf0.01"), TRIALS, 5)
+    assert [name for name, by_trial in rows.items() if by_trial] == []
+    sums = chances.groupBy("competition", "round", "group", "team_id", "kind").agg(F.sum("p").alias("p"))
+    assert not sums.isEmpty() and sums.filter("abs(p - 1) > 1e-9").isEmpty()
