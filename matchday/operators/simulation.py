@@ -242,28 +242,19 @@ def pair_entrants(entrants: DataFrame, scheduled: DataFrame, keys: list[str], se
     only when both of its teams are entrants of the trial. Of an odd number,
     the last one drawn has a bye: its ``team_b`` is null.
     """
-    pairs = scheduled.select(
-        *keys, F.least("home_id", "away_id").alias("t1"), F.greatest("home_id", "away_id").alias("t2"),
-        F.first("home_id").over(Window.partitionBy(*keys, F.least("home_id", "away_id"), F.greatest("home_id", "away_id")).orderBy("home_id")).alias("first_home"),
-    ).distinct()
-    trial = _trial(entrants)
-    # Entrants are as many as there are trials, however small their files: no join may send them to every task.
-    e1 = entrants.select(*keys, *trial, F.col("team_id").alias("t1"))
-    e2 = entrants.select(*keys, *trial, F.col("team_id").alias("t2")).hint("merge")
-    fixed = e1.join(pairs, [*keys, "t1"]).join(e2, [*keys, *trial, "t2"]).select(
-        *keys, *trial,
-        F.col("first_home").alias("team_a"),
-        F.when(F.col("first_home") == F.col("t1"), F.col("t2")).otherwise(F.col("t1")).alias("team_b"),
-    )
-    taken = fixed.select(*keys, *trial, F.explode(F.array("team_a", "team_b")).alias("team_id")).hint("merge")
-    rest = entrants.join(taken, [*keys, *trial, "team_id"], "left_anti")
+    low, high = F.least("home_id", "away_id").alias("low"), F.greatest("home_id", "away_id").alias("high")
+    pairs = scheduled.groupBy(*keys, low, high).agg(F.min("home_id").alias("team_a")).select(
+        *keys, F.struct("team_a", F.when(F.col("team_a") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("team_b")).alias("pair"))
+    known = pairs.groupBy(*keys).agg(F.collect_list("pair").alias("_pairs"))
     order = uniform(F.lit(seed), *[F.col(k) for k in keys], F.col("trial"), F.col("team_id"), F.lit(7))
-    w = Window.partitionBy(*keys, *trial).orderBy(order, F.col("team_id"))
-    drawn = rest.withColumn("_slot", F.row_number().over(w) - 1).withColumn("_tie", F.floor(F.col("_slot") / 2))
-    randomly = drawn.groupBy(*keys, *trial, "_tie").agg(
-        F.min_by("team_id", "_slot").alias("team_a"), F.max_by("team_id", "_slot").alias("team_b"), F.count(F.lit(1)).alias("_n")
-    ).select(*keys, *trial, "team_a", F.when(F.col("_n") == 2, F.col("team_b")).alias("team_b"))
-    return fixed.unionByName(randomly).drop("_block")
+    drawn = entrants.groupBy(*keys, *_trial(entrants)).agg(F.array_sort(F.collect_list(F.struct(order.alias("order"), "team_id")))["team_id"].alias("_teams"))
+    # A trial's entrants are one row, so only the schedule is sent to where they are.
+    met = drawn.join(F.broadcast(known), keys, "left").withColumn("_fixed", F.coalesce(
+        F.filter("_pairs", lambda p: F.array_contains("_teams", p["team_a"]) & F.array_contains("_teams", p["team_b"])), F.array()))
+    taken = F.concat(F.col("_fixed")["team_a"], F.col("_fixed")["team_b"])
+    rest = met.withColumn("_taken", taken).withColumn("_rest", F.filter("_teams", lambda team: ~F.array_contains("_taken", team)))
+    each = F.transform("_rest", lambda team, i: F.struct(team.alias("team_a"), F.get("_rest", i + 1).alias("team_b")))
+    return rest.select(*keys, "trial", F.inline(F.concat("_fixed", F.filter(each, lambda _, i: i % 2 == 0))))
 
 
 def scheduled_ties(matches: DataFrame, keys: list[str]) -> DataFrame:
