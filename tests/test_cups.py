@@ -148,3 +148,17 @@ def test_chances_of_groups_store_no_rows_of_trials(spark, data_dir, monkeypatch)
     assert [name for name, by_trial in rows.items() if by_trial] == []
     sums = chances.groupBy("competition", "round", "group", "team_id", "kind").agg(F.sum("p").alias("p"))
     assert not sums.isEmpty() and sums.filter("abs(p - 1) > 1e-9").isEmpty()
+
+
+def test_plans_of_later_rounds_stay_as_short_as_the_first(spark, data_dir, monkeypatch):
+    parts = cups.read_cups(common.feeds(spark, os.path.join(data_dir, "sf0.01")))
+    scans, write = [], cups.StoredSteps.store
+
+    def store(steps, df, name):
+        if name == "ties":
+            scans.append(df._jdf.queryExecution().executedPlan().toString().count("FileScan"))
+        return write(steps, df, name)
+
+    monkeypatch.setattr(cups.StoredSteps, "store", store)
+    cups.play_cups(parts, cups.play_tables(parts, TRIALS, 5), TRIALS, 5)
+    assert len(scans) > 2 and len(set(scans)) == 1
