@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from matchday.operators import simulation
+from matchday.operators import simulation, standings
 from matchday.plans import common, cups
 from matchday.sources.formats import format_rounds, read_documents
 
@@ -150,6 +150,17 @@ def test_chances_of_groups_store_no_rows_of_trials(spark, data_dir, monkeypatch)
     assert not sums.isEmpty() and sums.filter("abs(p - 1) > 1e-9").isEmpty()
 
 
+def test_teams_sent_on_and_their_ties_are_not_stored(spark, data_dir, monkeypatch):
+    stored, write = [], cups.StoredSteps.store
+    monkeypatch.setattr(cups.StoredSteps, "store", lambda steps, df, name: stored.append((name, df.columns)) or write(steps, df, name))
+    root = os.path.join(data_dir, "sf0.01")
+    sent = cups.advance_teams(spark, root, TRIALS, 5).groupBy("competition", "round", "trial").agg(F.count("*").alias("n"))
+    ties = cups.pair_entrants(spark, root, TRIALS, 5).groupBy("competition", "round", "trial").agg((F.count("team_a") + F.count("team_b")).alias("paired"))
+    assert [name for name, columns in stored if "trial" in columns] == []
+    both = sent.join(ties, ["competition", "round", "trial"])
+    assert not both.isEmpty() and both.filter("n <> paired").isEmpty()
+
+
 def test_plans_of_later_rounds_stay_as_short_as_the_first(spark, data_dir, monkeypatch):
     parts = cups.read_cups(common.feeds(spark, os.path.join(data_dir, "sf0.01")))
     scans, write = [], cups.StoredSteps.store
@@ -162,3 +173,16 @@ def test_plans_of_later_rounds_stay_as_short_as_the_first(spark, data_dir, monke
     monkeypatch.setattr(cups.StoredSteps, "store", store)
     cups.play_cups(parts, cups.play_tables(parts, TRIALS, 5), TRIALS, 5)
     assert len(scans) > 2 and len(set(scans)) == 1
+
+
+def test_listed_meetings_give_the_same_mini_table(spark):
+    rows = [("C", 1, 2, 2, 0), ("C", 2, 3, 1, 0), ("C", 3, 1, 3, 1), ("C", 4, 1, 0, 0), ("C", 2, 4, 1, 1), ("C", 3, 4, 2, 2)]
+    played = spark.createDataFrame(rows, "competition string, home_id long, away_id long, home_goals long, away_goals long")
+    teams = spark.createDataFrame([("C", team) for team in range(1, 6)], "competition string, team_id long")
+    drawn = played.limit(0).withColumn("trial", F.lit(1))
+    keys, mini = ["competition", "trial"], ["team_id", "h2h_points", "h2h_goal_difference", "h2h_scored"]
+    table = simulation.trial_tables(played, drawn, teams, ["competition"], 1, meetings=True)
+    named = played.withColumn("trial", F.lit(1)).toDF("competition", "homeID", "awayID", "homeGoalCount", "awayGoalCount", "trial")
+    expected = {tuple(r) for r in standings.head_to_head(named, table, keys).select(*mini).collect()}
+    got = {tuple(r) for r in standings.level_meetings(table, keys).select(*mini).collect()}
+    assert len(expected) == 3 and got == expected | {(4, 0, 0, 0), (5, 0, 0, 0)}
